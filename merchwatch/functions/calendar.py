@@ -26,7 +26,7 @@ def parse_month(c: Column | str) -> Column:
 
 def parse_day(c: Column | str) -> Column:
     """``yyyyMMdd`` text -> date; null when empty, not eight digits or not a real date."""
-    x = F.trim(_col(c))
+    x = _col(c)
     return F.when(x.rlike(DAY_PATTERN), F.try_to_date(x, "yyyyMMdd"))
 
 

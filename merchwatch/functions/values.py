@@ -25,9 +25,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c: Column | str) -> Column:
+    """Remove surrounding white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
+def is_blank(c: Column | str) -> Column:
+    """True for text that is empty or white space only."""
+    return _col(c).rlike(r"^\s*$")
+
+
 def parse_decimal(c: Column | str) -> Column:
     """Text to double after trimming; anything that is not a plain decimal is null."""
-    t = F.trim(_col(c))
+    t = strip(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
@@ -44,7 +54,7 @@ def parse_share(c: Column | str) -> Column:
 
 def is_missing_code_text(c: Column | str) -> Column:
     """True when text, once trimmed, reads as the missing-value code."""
-    t = F.trim(_col(c))
+    t = strip(c)
     return t.rlike(DECIMAL_PATTERN) & (t.try_cast("double") == F.lit(MISSING_CODE))
 
 

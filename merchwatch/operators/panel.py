@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchwatch.functions.calendar import MONTH_PATTERN, parse_month
-from merchwatch.functions.values import band_midpoint, null_missing_code, parse_share
+from merchwatch.functions.values import band_midpoint, null_missing_code, parse_share, strip
 from merchwatch.operators.deliveries import latest_deliveries
 from merchwatch.operators.joins import broadcast_if_small
 from merchwatch.sources.schemas import BAND_COLUMNS, SHARE_COLUMNS
@@ -83,7 +83,7 @@ def clean_merchants(merchants: DataFrame) -> DataFrame:
     return (
         merchants.select(
             "merchant_id", "name", "industry", "zone", "city",
-            F.trim("district").alias("district"), "opened_on",
+            strip("district").alias("district"), "opened_on",
         )
         .dropDuplicates(["merchant_id"])
     )
@@ -100,7 +100,7 @@ def context_by_month(table: DataFrame, measures: tuple[str, ...]) -> DataFrame:
         table.filter(F.col("quarter").rlike(MONTH_PATTERN) & F.col("district").isNotNull())
         .select(
             parse_month("quarter").alias("quarter_start"),
-            F.trim("district").alias("district"),
+            strip("district").alias("district"),
             *[null_missing_code(c).alias(c) for c in measures],
         )
         .groupBy("quarter_start", "district")

@@ -23,6 +23,12 @@ from merchwatch.operators.windows import by_merchant, recent_rows
 LEVEL_IDS = (0, 1, 2, 3)
 
 
+def share_mean(c) -> F.Column:
+    """Mean of a percentage share, rounded to 9 decimals so that the summation
+    order chosen by the engine cannot move the value across a rounding tie."""
+    return F.round(F.avg(c), 9)
+
+
 def key_table(df: DataFrame, name: str, values: Sequence, dtype: str = "int") -> DataFrame:
     """A one-column table of ``values`` (a fixed, tiny domain such as levels)."""
     return df.sparkSession.createDataFrame([(v,) for v in values], f"{name} {dtype}")
@@ -141,15 +147,15 @@ def score_histogram(latest: DataFrame, bins: int = 30, score: str = "score") ->
 
 def monthly_generation_mix(mix_features: DataFrame) -> DataFrame:
     return mix_features.groupBy("month").agg(
-        F.avg("young_share").alias("young_share"),
-        F.avg("middle_share").alias("middle_share"),
-        F.avg("senior_share").alias("senior_share"),
+        share_mean("young_share").alias("young_share"),
+        share_mean("middle_share").alias("middle_share"),
+        share_mean("senior_share").alias("senior_share"),
     )
 
 
 def monthly_segment_mix(panel: DataFrame) -> DataFrame:
     segments = [f"{g}_{b}" for g in GENDERS for b in AGE_BANDS]
-    means = panel.groupBy("month").agg(*[F.avg(s).alias(s) for s in segments])
+    means = panel.groupBy("month").agg(*[share_mean(s).alias(s) for s in segments])
     return means.unpivot("month", segments, "segment", "mean_share")
 
 
@@ -196,7 +202,7 @@ def histories_of(scored: DataFrame, merchants: DataFrame) -> DataFrame:
 def recent_gender_mix(mix_features: DataFrame, n: int = 3) -> DataFrame:
     recent = recent_rows(mix_features.select("merchant_id", "month", "male_total", "female_total"), n)
     return recent.groupBy("merchant_id").agg(
-        F.avg("male_total").alias("male_avg_3"), F.avg("female_total").alias("female_avg_3")
+        share_mean("male_total").alias("male_avg_3"), share_mean("female_total").alias("female_avg_3")
     )
 
 
@@ -260,14 +266,14 @@ def peer_relative(panel: DataFrame, metrics: Sequence[str] = ("sales", "transact
 
 def gender_mix(latest_mix: DataFrame) -> DataFrame:
     return latest_mix.agg(
-        F.avg(F.coalesce("male_total", F.lit(0.0))).alias("male_share"),
-        F.avg(F.coalesce("female_total", F.lit(0.0))).alias("female_share"),
+        share_mean(F.coalesce("male_total", F.lit(0.0))).alias("male_share"),
+        share_mean(F.coalesce("female_total", F.lit(0.0))).alias("female_share"),
     )
 
 
 def gender_age_matrix(latest_panel: DataFrame) -> DataFrame:
     cells = [(g, b) for g in GENDERS for b in AGE_BANDS]
-    means = latest_panel.agg(*[F.avg(f"{g}_{b}").alias(f"{g}_{b}") for g, b in cells])
+    means = latest_panel.agg(*[share_mean(f"{g}_{b}").alias(f"{g}_{b}") for g, b in cells])
     long = means.unpivot([], [f"{g}_{b}" for g, b in cells], "__cell", "mean_share")
     return long.select(
         F.split_part("__cell", F.lit("_"), F.lit(1)).alias("gender"),

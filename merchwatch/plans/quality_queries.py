@@ -15,7 +15,9 @@ from merchwatch.functions.calendar import MONTH_PATTERN, parse_month
 from merchwatch.functions.values import (
     MISSING_CODE,
     band_midpoint,
+    is_blank,
     is_missing_code_text,
+    strip,
     parse_decimal,
 )
 from merchwatch.operators.deliveries import latest_conflicts, resolve_latest
@@ -86,7 +88,7 @@ def load_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     for feed in MONTHLY_FEEDS:
         parts.append(_feed_counts(read_table(spark, data_dir, feed), feed))
     for name in ("district_rent", "district_flow"):
-        t = read_table(spark, data_dir, name).withColumn("district", F.trim("district"))
+        t = read_table(spark, data_dir, name).withColumn("district", strip("district"))
         usable = F.col("quarter").rlike(MONTH_PATTERN) & F.col("district").isNotNull()
         parts.append(_keyed_counts(t, name, ["quarter", "district"], usable))
     return reduce(DataFrame.unionByName, parts)
@@ -95,7 +97,7 @@ def load_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _profile(df: DataFrame, feed: str, text_cols: dict, numeric_cols: tuple) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c, parse in text_cols.items():
-        blank = F.trim(F.col(c)) == ""
+        blank = is_blank(c)
         code = is_missing_code_text(c)
         aggs += [
             F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
