@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from merchwatch.functions.calendar import year_quarter
 from merchwatch.functions.levels import score_to_level
 from merchwatch.functions.mix import AGE_BANDS, GENDERS, NO_DATA
-from merchwatch.operators.joins import broadcast_if_small
 from merchwatch.operators.windows import by_merchant, recent_rows
 
 LEVEL_IDS = (0, 1, 2, 3)
@@ -247,13 +246,14 @@ def peer_relative(panel: DataFrame, metrics: Sequence[str] = ("sales", "transact
                   group: str = "industry") -> DataFrame:
     """Difference from and ratio to the group's mean that month.
 
-    The group means form a table of groups x months; it is broadcast after a
-    size check, so a dominant group never concentrates panel rows in one task.
+    The group means form a small table (groups x months).  Adaptive execution
+    broadcasts it once its size is known, or splits the partition of a dominant
+    group, so no group concentrates panel rows in one task.
     """
     means = panel.filter(F.col(group).isNotNull()).groupBy(group, "month").agg(
         *[F.avg(m).alias(f"__peer_{m}") for m in metrics]
     )
-    joined = panel.join(broadcast_if_small(means), [group, "month"], "left")
+    joined = panel.join(means, [group, "month"], "left")
     cols = []
     for m in metrics:
         peer = F.col(f"__peer_{m}")
