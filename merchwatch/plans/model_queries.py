@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchwatch.functions.levels import level_name
-from merchwatch.operators import metrics
+from merchwatch.operators import commentary, metrics
 from merchwatch.operators.model import (
     FORECAST_PARAMS,
     HYBRID_PARAMS,
@@ -342,6 +342,26 @@ def forecast_warning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_forecast_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` latest-month rows with the highest predicted risk score, with
+    every feature, probability and a 1-based ``rank``."""
+    from merchwatch.operators.reports import ranked
+
+    fitted = fit_forecast(spark, data_dir)
+    rows = latest_snapshot(fitted.panel).join(forecast_predictions(fitted), KEY, "inner")
+    rows = rows.withColumns({
+        "pred_score": 33 * F.col("p1") + 66 * F.col("p2") + 100 * F.col("p3"),
+        "sales_streak": F.col("sales_streak_5"),
+        "level_name": level_name("pred_level"),
+    })
+    return ranked(rows, [F.col("pred_score").desc(), F.col("merchant_id").asc()], n)
+
+
+def analysis_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One risk-analysis request per top-twenty merchant of the forecast report."""
+    return commentary.analysis_prompts(top_forecast_rows(spark, data_dir), "risk")
+
+
 # -- hybrid -------------------------------------------------------------------------------
 
 def hybrid_features(panel: DataFrame) -> list[str]:
@@ -419,6 +439,7 @@ def rule_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
+    "analysis_prompts",
     "ROUND_BUDGET",
     "class_weights",
     "classification_report",

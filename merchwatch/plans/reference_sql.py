@@ -591,6 +591,68 @@ DECODE_BUCKETS_SQL = f"""SELECT band, {_band('band')} AS midpoint, count(*) AS o
 GROUP BY band"""
 
 
+ATTACH_ANALYSIS_SQL = f"""WITH {scored_ctes()},
+top AS (SELECT merchant_id FROM latest ORDER BY score DESC, merchant_id LIMIT 20),
+resp AS (SELECT merchant_id, response FROM analysis_responses WHERE kind = 'risk'
+  QUALIFY row_number() OVER (PARTITION BY merchant_id
+    ORDER BY received_at DESC, length(response) DESC NULLS LAST, response ASC NULLS LAST) = 1)
+SELECT l.merchant_id,
+  CASE WHEN l.merchant_id IN (SELECT merchant_id FROM top) THEN coalesce(
+    nullif({_strip('r.response')}, ''), t.diagnosis || ' ' || t.advice) END AS analysis
+FROM latest l LEFT JOIN resp r ON r.merchant_id = l.merchant_id LEFT JOIN level_texts t ON t.level = l.level"""
+
+
+def split_ctes() -> str:
+    """CTEs ``labelled`` (forward labels with tenure >= 3 on the 2023-2024 panel)
+    and ``split`` (first floor(0.8 n) rows in merchant-then-month order train)."""
+    return f"""{panel_ctes(PERIOD, 'pp')}, {feature_ctes('pp', 'pf')},
+fl AS (SELECT *, (lead(sales, 3) OVER ({W}) - sales) / (sales + 1) * 100 AS fc FROM pf),
+fb AS (SELECT *, CASE WHEN fc IS NULL THEN NULL WHEN round(fc, 9) > 10 THEN 0
+  WHEN round(fc, 9) >= -10 THEN 1 WHEN round(fc, 9) >= -30 THEN 2 ELSE 3 END AS base FROM fl),
+labelled AS (SELECT merchant_id, month, CAST(greatest(base,
+    CASE WHEN sales_streak_5 >= 3 THEN 2 ELSE 0 END, CASE WHEN sales_streak_5 >= 5 THEN 3 ELSE 0 END,
+    CASE WHEN round(customers_pct_3, 9) < -40 THEN 3 ELSE 0 END) AS INTEGER) AS label
+  FROM fb WHERE base IS NOT NULL AND tenure >= 3),
+split AS (SELECT merchant_id, month, label, CASE WHEN row_number() OVER (ORDER BY merchant_id, month)
+    <= floor(0.8 * count(*) OVER ()) THEN 'train' ELSE 'test' END AS split FROM labelled)"""
+
+
+ORDERED_SPLIT_SQL = f"WITH {split_ctes()} SELECT merchant_id, month, label, split FROM split"
+
+CLASS_WEIGHTS_SQL = f"""WITH {split_ctes()},
+c AS (SELECT label, count(*) AS rows FROM split WHERE split = 'train' GROUP BY label)
+SELECT label, CAST(rows AS BIGINT) AS rows,
+  (SELECT sum(rows) FROM c) / ((SELECT count(*) FROM c) * rows) AS weight FROM c"""
+
+
+def _rule_vs_label_ctes() -> str:
+    return f"""{scored_ctes()}, {split_ctes()},
+pairs AS (SELECT s.label AS actual, CAST(r.level AS INTEGER) AS predicted FROM split s
+  JOIN scored r ON r.merchant_id = s.merchant_id AND r.month = s.month WHERE s.split = 'test')"""
+
+
+CONFUSION_MATRIX_SQL = f"""WITH {_rule_vs_label_ctes()}
+SELECT a.actual, {", ".join(f"CAST(count(p.predicted) FILTER (WHERE p.predicted = {k}) AS BIGINT) AS pred_{k}" for k in range(4))}
+FROM (SELECT unnest([0, 1, 2, 3]) AS actual) a LEFT JOIN pairs p ON p.actual = a.actual
+GROUP BY a.actual"""
+
+CLASSIFICATION_REPORT_SQL = f"""WITH {_rule_vs_label_ctes()},
+per AS (SELECT c.k, (SELECT count(*) FROM pairs WHERE actual = c.k AND predicted = c.k) AS tp,
+    (SELECT count(*) FROM pairs WHERE predicted = c.k) AS npred,
+    (SELECT count(*) FROM pairs WHERE actual = c.k) AS support
+  FROM (SELECT unnest([0, 1, 2, 3]) AS k) c),
+m AS (SELECT k, support, CASE WHEN npred = 0 THEN 0.0 ELSE tp / npred END AS p,
+    CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS r FROM per),
+f AS (SELECT *, CASE WHEN p + r = 0 THEN 0.0 ELSE 2 * p * r / (p + r) END AS f1 FROM m),
+tot AS (SELECT sum(support) AS n, (SELECT count(*) FROM pairs WHERE actual = predicted) AS hit FROM f)
+SELECT CAST(k AS VARCHAR) AS class, p AS precision, r AS recall, f1, CAST(support AS BIGINT) AS support FROM f
+UNION ALL SELECT 'accuracy', CASE WHEN n = 0 THEN 0.0 ELSE hit / n END, CASE WHEN n = 0 THEN 0.0 ELSE hit / n END,
+  CASE WHEN n = 0 THEN 0.0 ELSE hit / n END, CAST(n AS BIGINT) FROM tot
+UNION ALL SELECT 'macro', avg(p), avg(r), avg(f1), CAST(sum(support) AS BIGINT) FROM f
+UNION ALL SELECT 'weighted', CASE WHEN sum(support) = 0 THEN 0.0 ELSE sum(p * support) / sum(support) END,
+  CASE WHEN sum(support) = 0 THEN 0.0 ELSE sum(r * support) / sum(support) END,
+  CASE WHEN sum(support) = 0 THEN 0.0 ELSE sum(f1 * support) / sum(support) END, CAST(sum(support) AS BIGINT) FROM f"""
+
 REFERENCE_SQL: dict[str, str] = {
     "build_panel": BUILD_PANEL_SQL,
     "sales_window_features": SALES_WINDOW_FEATURES_SQL,
@@ -635,4 +697,9 @@ REFERENCE_SQL: dict[str, str] = {
     "late_delivery_profile": LATE_DELIVERY_PROFILE_SQL,
     "quarantine_report": QUARANTINE_REPORT_SQL,
     "decode_buckets": DECODE_BUCKETS_SQL,
+    "attach_analysis": ATTACH_ANALYSIS_SQL,
+    "ordered_split": ORDERED_SPLIT_SQL,
+    "class_weights": CLASS_WEIGHTS_SQL,
+    "confusion_matrix": CONFUSION_MATRIX_SQL,
+    "classification_report": CLASSIFICATION_REPORT_SQL,
 }

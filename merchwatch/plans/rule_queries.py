@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from merchwatch.functions.levels import LEVELS, level_colour, level_icon, level_name
 from merchwatch.functions.mix import NO_DATA, dominant_age_band
-from merchwatch.operators import reports
+from merchwatch.operators import commentary, reports
 from merchwatch.operators.windows import FULL, last_row, mix_columns, sales_window_features
 from merchwatch.plans.features import label_scored, rule_scored
 from merchwatch.plans.panel_queries import mix_panel
@@ -226,3 +226,13 @@ def mix_vs_sales_sample(spark: SparkSession, data_dir: str, n: int = 1000, seed:
         .drop("__h")
     )
 
+
+
+def attach_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest report rows with returned risk commentary for the top twenty
+    merchants (fixed diagnosis and advice when a response is missing or blank)."""
+    snap = latest(spark, data_dir)
+    top = reports.top_risk(snap, 20)
+    responses = read_table(spark, data_dir, "analysis_responses")
+    return commentary.attach_analysis(snap.select("merchant_id", "level"), top, responses,
+                                      level_texts(spark, data_dir))
