@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchwatch.functions.levels import level_name
-from merchwatch.operators import commentary, metrics
+from merchwatch.operators import commentary, metrics, validation
 from merchwatch.operators.model import (
     FORECAST_PARAMS,
     HYBRID_PARAMS,
@@ -362,6 +362,56 @@ def analysis_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return commentary.analysis_prompts(top_forecast_rows(spark, data_dir), "risk")
 
 
+# -- time-ordered validation -----------------------------------------------------------
+
+BACKTEST_START = "2023-06-01"
+
+
+def _encoded_pair(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with category codes from encoders fitted on ``train`` only."""
+    indexers = fit_indexers(train)
+    return encode_with(indexers, train), encode_with(indexers, test)
+
+
+def _validation_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    panel = forecast_labelled(spark, data_dir)
+    return panel, chosen_features(panel) + [f"{c}_code" for c in CATEGORICAL]
+
+
+def rolling_cv(spark: SparkSession, data_dir: str, folds: int = 5,
+               params: validation.ForestParams = validation.ForestParams()) -> DataFrame:
+    """Five rolling time folds over the forecast training rows: each tests the
+    next block of months and trains only on rows whose label month precedes it."""
+    panel, features = _validation_inputs(spark, data_dir)
+    rows = training_rows(panel)
+    periods = validation.rolling_periods(validation.distinct_months(rows), folds)
+    results = validation.evaluate_periods(rows, rows, periods, features, "label", params, _encoded_pair)
+    return spark.createDataFrame(
+        results, "fold int, test_start date, test_end date, train_rows bigint, test_rows bigint, "
+                 "macro_f1 double, macro_recall double")
+
+
+def monthly_backtest(spark: SparkSession, data_dir: str, start: str = BACKTEST_START,
+                     params: validation.ForestParams = validation.ForestParams()) -> DataFrame:
+    """Refit on the past for every month from ``start`` and score that month's
+    labelled rows; a final row (month null) holds the mean and sample standard
+    deviation of the monthly macro F1."""
+    import datetime as dt
+
+    panel, features = _validation_inputs(spark, data_dir)
+    train = training_rows(panel)
+    test = panel.filter(F.col("label").isNotNull())
+    periods = validation.backtest_periods(validation.distinct_months(test), dt.date.fromisoformat(start))
+    results = validation.evaluate_periods(train, test, periods, features, "label", params, _encoded_pair)
+    monthly = spark.createDataFrame(
+        [(r[1], r[3], r[4], r[5]) for r in results],
+        "month date, train_rows bigint, test_rows bigint, macro_f1 double")
+    summary = monthly.agg(F.avg("macro_f1").alias("macro_f1"), F.stddev_samp("macro_f1").alias("f1_std"))
+    return monthly.withColumn("f1_std", F.lit(None).cast("double")).unionByName(summary.select(
+        F.lit(None).cast("date").alias("month"), F.lit(None).cast("bigint").alias("train_rows"),
+        F.lit(None).cast("bigint").alias("test_rows"), "macro_f1", "f1_std"))
+
+
 # -- hybrid -------------------------------------------------------------------------------
 
 def hybrid_features(panel: DataFrame) -> list[str]:
@@ -450,6 +500,8 @@ __all__ = [
     "feature_importance",
     "forecast_warning_job",
     "hybrid_warning_job",
+    "monthly_backtest",
+    "rolling_cv",
     "ordered_split",
     "pr_auc",
     "predict_levels",
