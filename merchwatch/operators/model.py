@@ -79,11 +79,13 @@ class Trees:
     value: list[np.ndarray]
     weights: list[float]
     depth: int
+    cover: list[np.ndarray] = field(default_factory=list)
 
     def payload(self) -> dict:
         """Plain arrays for shipping to the Python workers."""
         return {"feature": self.feature, "threshold": self.threshold, "left": self.left,
-                "right": self.right, "value": self.value, "weights": self.weights, "depth": self.depth}
+                "right": self.right, "value": self.value, "weights": self.weights, "depth": self.depth,
+                "cover": self.cover}
 
 
 def tree_evaluator():
@@ -121,6 +123,7 @@ def read_trees(spark, model: GBTClassificationModel, path: str, depth: int) -> T
         "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
         F.col("nodeData.split.featureIndex").alias("feat"),
         F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("thr"),
+        F.col("nodeData.rawCount").alias("cover"),
     ).toPandas()
     out = Trees([], [], [], [], [], [float(w) for w in model.treeWeights], depth)
     for _, g in nodes.groupby("treeID", sort=True):
@@ -130,12 +133,15 @@ def read_trees(spark, model: GBTClassificationModel, path: str, depth: int) -> T
         lft = np.full(size, -1, dtype=np.int64)
         rgt = np.full(size, -1, dtype=np.int64)
         val = np.zeros(size)
+        cov = np.zeros(size)
         ids = g["id"].to_numpy()
         feat[ids] = g["feat"].fillna(-1).to_numpy().astype(np.int64)
         thr[ids] = g["thr"].fillna(0.0).to_numpy()
         lft[ids] = g["leftChild"].to_numpy()
         rgt[ids] = g["rightChild"].to_numpy()
         val[ids] = g["prediction"].to_numpy()
+        cov[ids] = g["cover"].fillna(0).to_numpy().astype(float)
+        out.cover.append(cov)
         out.feature.append(feat)
         out.threshold.append(thr)
         out.left.append(lft)

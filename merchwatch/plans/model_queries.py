@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchwatch.functions.levels import level_name
-from merchwatch.operators import commentary, metrics, validation
+from merchwatch.operators import attributions, commentary, metrics, validation
 from merchwatch.operators.model import (
     FORECAST_PARAMS,
     HYBRID_PARAMS,
@@ -362,6 +362,28 @@ def analysis_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return commentary.analysis_prompts(top_forecast_rows(spark, data_dir), "risk")
 
 
+# -- attributions ------------------------------------------------------------------------
+
+
+def feature_attributions(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """Per 2023-2024 panel row and level: Shapley attributions of every feature
+    on the forecast model's margin, the base value, and the ``top`` features."""
+    fitted = fit_forecast(spark, data_dir)
+    return attributions.feature_attributions(fitted.booster, fitted.encode(fitted.panel), KEY, top)
+
+
+def global_attributions(spark: SparkSession, data_dir: str, top: int = 40) -> DataFrame:
+    """Features ranked by mean absolute attribution (summed over levels) over
+    every scored row, with the mean per level and the feature family."""
+    from merchwatch.operators.reports import ranked
+
+    fitted = fit_forecast(spark, data_dir)
+    means = attributions.global_attributions(fitted.booster, fitted.encode(fitted.panel))
+    means = means.withColumn("family", first_family(F.col("feature")))
+    return ranked(means, [F.col("mean_abs").desc(), F.col("feature").asc()], top).select(
+        "rank", "feature", "mean_abs", *[f"mean_abs_{lv}" for lv in LEVELS], "family")
+
+
 # -- time-ordered validation -----------------------------------------------------------
 
 BACKTEST_START = "2023-06-01"
@@ -496,7 +518,9 @@ __all__ = [
     "confusion_matrix",
     "encode_categories",
     "expected_risk",
+    "feature_attributions",
     "feature_groups",
+    "global_attributions",
     "feature_importance",
     "forecast_warning_job",
     "hybrid_warning_job",
