@@ -653,6 +653,19 @@ UNION ALL SELECT 'weighted', CASE WHEN sum(support) = 0 THEN 0.0 ELSE sum(p * su
   CASE WHEN sum(support) = 0 THEN 0.0 ELSE sum(r * support) / sum(support) END,
   CASE WHEN sum(support) = 0 THEN 0.0 ELSE sum(f1 * support) / sum(support) END, CAST(sum(support) AS BIGINT) FROM f"""
 
+def _category_cells() -> str:
+    cells = [("industry", "industry"), ("zone", "zone"), ("month_of_year", "month(month)"),
+             ("quarter", "quarter(month)"), ("year", "year(month)"), ("dominant_generation", "dominant_generation")]
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS column_name, coalesce(CAST({expr} AS VARCHAR), 'Unknown') AS value FROM mixf"
+        for name, expr in cells)
+
+
+ENCODE_CATEGORIES_SQL = f"""WITH {panel_ctes(PERIOD, 'pp')}, {mix_feature_ctes('pp')},
+counted AS (SELECT column_name, value, count(*) AS rows FROM ({_category_cells()}) GROUP BY ALL)
+SELECT column_name, value, CAST(dense_rank() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS code,
+  CAST(rows AS BIGINT) AS rows FROM counted"""
+
 REFERENCE_SQL: dict[str, str] = {
     "build_panel": BUILD_PANEL_SQL,
     "sales_window_features": SALES_WINDOW_FEATURES_SQL,
@@ -702,4 +715,5 @@ REFERENCE_SQL: dict[str, str] = {
     "class_weights": CLASS_WEIGHTS_SQL,
     "confusion_matrix": CONFUSION_MATRIX_SQL,
     "classification_report": CLASSIFICATION_REPORT_SQL,
+    "encode_categories": ENCODE_CATEGORIES_SQL,
 }
