@@ -314,10 +314,30 @@ def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-vs-rest average precision per level on forecast test rows."""
     fitted = fit_forecast(spark, data_dir)
     test = fitted.split.filter(F.col("split") == "test").select(*KEY, "label")
-    pred = forecast_predictions(fitted).join(test, KEY, "inner")
+    # The metric reads the scored rows from several branches; materialising
+    # them once keeps the tree evaluation from running once per branch.
+    pred = checkpointed(forecast_predictions(fitted).join(test, KEY, "inner").select(
+        "label", "p0", "p1", "p2", "p3"))
     return metrics.average_precision(pred, "label", ["p0", "p1", "p2", "p3"])
 
 
+# Row columns carried through scoring by the latest-month reports, so the
+# probabilities arrive on the report rows without a join back.
+FORECAST_COLUMNS = (
+    "merchant_id", "month", "name", "zone", "city", "sales", "sales_pct_3", "sales_streak_5",
+    "dominant_generation", "young_share", "middle_share", "senior_share", "tenure", "days_since_open",
+)
+PROMPT_COLUMNS = FORECAST_COLUMNS + ("industry", "customers_pct_3", "sales_trend_3", "sales_vol_3",
+                                     "young_diff_3", "senior_diff_3", "mix_entropy")
+HYBRID_COLUMNS = ("merchant_id", "month", "name", "zone", "city", "level", "score", "sales",
+                  "sales_trend_3", "sales_streak_0", "tenure")
+
+
+def _scored_latest(booster: Booster, rows: DataFrame, carry) -> DataFrame:
+    """``rows`` scored by ``booster`` with the ``carry`` columns kept alongside."""
+    return booster.predict(rows, list(carry))
+
+
 FORECAST_REPORT = (
     "merchant_id", "name", "zone", "city", "pred_level", "pred_score", "p0", "p1", "p2", "p3",
     "sales", "sales_pct_3", "sales_streak", "dominant_generation", "young_share", "middle_share",
@@ -328,9 +348,7 @@ FORECAST_REPORT = (
 def forecast_warning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted risk with demographics for every merchant of the latest month."""
     fitted = fit_forecast(spark, data_dir)
-    pred = forecast_predictions(fitted)
-    latest = latest_snapshot(fitted.panel)
-    rows = latest.join(pred, KEY, "inner")
+    rows = _scored_latest(fitted.booster, fitted.encode(latest_snapshot(fitted.panel)), FORECAST_COLUMNS)
     return rows.select(
         "merchant_id", "name", "zone", "city", "pred_level",
         (33 * F.col("p1") + 66 * F.col("p2") + 100 * F.col("p3")).alias("pred_score"),
@@ -348,7 +366,7 @@ def top_forecast_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFr
     from merchwatch.operators.reports import ranked
 
     fitted = fit_forecast(spark, data_dir)
-    rows = latest_snapshot(fitted.panel).join(forecast_predictions(fitted), KEY, "inner")
+    rows = _scored_latest(fitted.booster, fitted.encode(latest_snapshot(fitted.panel)), PROMPT_COLUMNS)
     rows = rows.withColumns({
         "pred_score": 33 * F.col("p1") + 66 * F.col("p2") + 100 * F.col("p3"),
         "sales_streak": F.col("sales_streak_5"),
@@ -489,9 +507,8 @@ def hybrid_predictions(fitted: FittedHybrid, rows: DataFrame) -> DataFrame:
 def hybrid_warning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card B level and the model's predicted level and probabilities, latest month."""
     fitted = fit_hybrid(spark, data_dir)
-    latest = latest_snapshot(fitted.panel)
-    pred = hybrid_predictions(fitted, latest)
-    rows = latest.join(pred, KEY, "inner")
+    latest = encode_with(fitted.indexers, latest_snapshot(fitted.panel), ("industry", "zone"))
+    rows = _scored_latest(fitted.booster, latest, HYBRID_COLUMNS)
     return rows.select(
         "merchant_id", "name", "zone", "city", F.col("level").cast("int").alias("level"), "pred_level",
         "score", (25 * F.col("p1") + 50 * F.col("p2") + 75 * F.col("p3")).alias("pred_score"),
@@ -502,7 +519,9 @@ def hybrid_warning_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card A level against the hybrid model's predicted level, latest month."""
-    hybrid = hybrid_warning_job(spark, data_dir).select("merchant_id", "pred_level")
+    # One row per latest merchant, materialised so that the join below reads it
+    # instead of re-running the tree scoring.
+    hybrid = checkpointed(hybrid_warning_job(spark, data_dir).select("merchant_id", "pred_level"))
     rule = latest_snapshot(rule_scored(read_inputs(spark, data_dir))).select(
         "merchant_id", F.col("level").alias("rule_level"))
     pairs = metrics.pair_counts(rule.join(hybrid, "merchant_id", "inner"), "rule_level", "pred_level")
