@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchwatch.llm import bpe_tree, line_quality, packing, quality_rules, shards, token_counts
+from merchwatch.llm import bpe_tree, line_quality, near_duplicates, packing, quality_rules, shards, token_counts
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +53,8 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
     scored = line_quality.score_quality(docs, line_quality.fit_line_field(docs, labels.where(~held_out)))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-copies among all documents, and which document of each group stays."""
+    return near_duplicates.near_duplicates(_documents(spark, data_dir))
