@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchwatch.llm import bpe_tree, line_quality, near_duplicates, packing, quality_rules, shards, token_counts
+from merchwatch.llm import bpe_tree, line_quality, near_duplicates, packing, quality_rules, repeated_bytes, shards, token_counts
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +58,9 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-copies among all documents, and which document of each group stays."""
     return near_duplicates.near_duplicates(_documents(spark, data_dir))
+
+
+def document_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a digest of the rest."""
+    cleaned = repeated_bytes.remove_repeated_bytes(_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
