@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchwatch.llm import bpe_tree, line_quality, near_duplicates, packing, quality_rules, repeated_bytes, shards, token_counts
+from merchwatch.llm import bpe_tree, context_mixing, line_quality, near_duplicates, packing, quality_rules, repeated_bytes, shards, token_counts, vector_graph
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +64,15 @@ def document_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier ones, and a digest of the rest."""
     cleaned = repeated_bytes.remove_repeated_bytes(_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to a model that has learnt from six sevenths of the ids; the rest is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    docs = _documents(spark, data_dir).withColumn("held_out", held_out)
+    return context_mixing.score_texts(docs, ~F.col("held_out"), ["doc_id", "held_out"])
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-equal embeddings, and which vector of each group stays."""
+    return vector_graph.near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))

@@ -10,7 +10,7 @@ they are alone.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from merchwatch.llm.texts import Texts, extended_schema, mix, slices
@@ -284,3 +284,13 @@ def remove_repeated_bytes(docs: DataFrame, keep: list[str] = ("doc_id",), id_col
     schema = extended_schema(docs, keep, "n_bytes long, n_removed long, n_spans long, kept_bytes binary")
     empty = pa.table({"n": pa.array([], pa.int64())})
     return by_block.cogroup(spans.groupBy("block")).applyInArrow(lambda t, s: without_spans(t, s, keep) or empty, schema)
+
+
+def whole_characters(kept_bytes: str) -> Column:
+    """What is left of a text as a string, without the remains of characters that were cut in two."""
+
+    @F.pandas_udf("string")
+    def decoded(column):
+        return column.map(lambda left: bytes(left).decode("utf-8", "ignore"))
+
+    return decoded(kept_bytes)
