@@ -26,7 +26,7 @@ ORDERS = (1, 2, 3, 99)
 #: Slots of each predictor's table, sets of weights, and steps of the last table.
 SLOTS, GATES, STEPS = 1 << 20, 12, 33
 #: Vocabulary bytes that are spelt at once, words that a task counts before it passes them on, text bytes in a block.
-SPELT, COUNTED, BLOCK_BYTES = 1 << 18, 500_000, 8 << 20
+SPELT, COUNTED, BLOCK_BYTES = 1 << 17, 500_000, 8 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
