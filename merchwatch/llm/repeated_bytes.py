@@ -10,6 +10,7 @@ they are alone.
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +71,18 @@ def gathered(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
     return data[np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
 
 
+def short(keys: np.ndarray) -> bytes:
+    """The lower six bytes of keys. With the bucket they suffice to tell which strings may repeat; strings themselves settle it."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def long(data: bytes) -> np.ndarray:
+    """What short() has packed, as numbers."""
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view("<u8").reshape(-1)
+
+
 def dealt(keys: np.ndarray, buckets: int):
     """The places of the keys of each bucket that has any."""
     bucket = (keys % np.uint64(buckets)).astype(np.int64)
@@ -103,19 +116,19 @@ def block_keys(table: pa.Table, window: int, buckets: int) -> pa.Table:
     edge = np.flatnonzero(np.diff(keys, prepend=~keys[:1])) if len(keys) else np.zeros(0, np.int64)
     several = np.minimum.reduceat(docs, edge) != np.maximum.reduceat(docs, edge) if len(edge) else np.zeros(0, bool)
     keys = keys[edge]
-    rows = [(bucket, keys[at].tobytes(), several[at].tobytes()) for bucket, at in dealt(keys, buckets)]
+    rows = [(bucket, short(keys[at]), several[at].tobytes()) for bucket, at in dealt(keys, buckets)]
     block = int(table["block"][0].as_py())
     return pa.table({"bucket": pa.array([r[0] for r in rows], pa.int32()), "block": pa.array([block] * len(rows), pa.int64()), "keys": pa.array([r[1] for r in rows], pa.binary()), "several": pa.array([r[2] for r in rows], pa.binary())})
 
 
 def shared_keys(table: pa.Table) -> pa.Table:
     """Of a bucket's keys those that stand in two documents, for each block that has them."""
-    parts = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
+    parts = [long(x) for x in table["keys"].to_pylist()]
     keys, several = np.concatenate(parts), np.concatenate([np.frombuffer(x, bool) for x in table["several"].to_pylist()])
     _, at, count = np.unique(keys, return_inverse=True, return_counts=True)
     shared = (count > 1)[at] | (np.bincount(at, several) > 0)[at]
     edges = np.cumsum([0, *map(len, parts)])
-    found = [keys[a:b][shared[a:b]].tobytes() for a, b in zip(edges, edges[1:])]
+    found = [short(keys[a:b][shared[a:b]]) for a, b in zip(edges, edges[1:])]
     return pa.table({"block": table["block"], "shared": pa.array(found, pa.binary())})
 
 
@@ -125,19 +138,20 @@ RUN_COLUMNS = {"docs": np.int64, "rows": np.uint32, "starts": np.uint32, "places
 def shared_runs(table: pa.Table, shared: pa.Table, window: int, buckets: int) -> pa.Table:
     """A block's runs whose gram stands in two documents, for each bucket."""
     out = {"bucket": [], "block": []} | {k: [] for k in RUN_COLUMNS}
-    known = np.sort(np.frombuffer(b"".join(shared["shared"].to_pylist()), np.uint64))
+    known = np.sort(long(b"".join(shared["shared"].to_pylist())))
     if len(table) and len(known):
         table, parts = block_texts(table)
         ids, block = table["__id__"].to_numpy(), table["block"][0].as_py()
         for row, texts in parts:
             text, first, last, key, gram = runs(texts, window)
-            has = known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key
+            low = key & np.uint64((1 << 48) - 1)
+            has = known[np.minimum(np.searchsorted(known, low), len(known) - 1)] == low
             text, first, last, key, gram = (x[has] for x in (text, first, last, key, gram))
             for bucket, at in dealt(key, buckets):
                 size = last[at] - first[at]
                 new = (ids[text[at] + row], text[at] + row, first[at] - texts.offsets[text[at]], gram[at] - first[at], size, gathered(texts.data, first[at], size))
                 for name, value in zip(out, (bucket, block, *(x.astype(t).tobytes() for x, t in zip(new, RUN_COLUMNS.values(), strict=True))), strict=True):
-                    out[name].append(value)
+                    out[name].append(zstandard.compress(value, 1) if name == "bytes" else value)
     return pa.table({k: pa.array(v, {"bucket": pa.int32(), "block": pa.int64()}.get(k, pa.binary())) for k, v in out.items()})
 
 
@@ -168,7 +182,7 @@ def repeated_strings(eight: np.ndarray, at: np.ndarray, keys: np.ndarray, docs:
 def repeated_spans(table: pa.Table, window: int) -> pa.Table:
     """The spans that a bucket's groups find repeated: rows and places in their blocks."""
     blocks = table["block"].to_numpy()
-    parts = {k: [np.frombuffer(x, t) for x in table[k].to_pylist()] for k, t in RUN_COLUMNS.items()}
+    parts = {k: [np.frombuffer(zstandard.decompress(x) if k == "bytes" else x, t) for x in table[k].to_pylist()] for k, t in RUN_COLUMNS.items()}
     block = np.repeat(np.arange(len(blocks)), [len(x) for x in parts["docs"]])
     docs, rows, starts, places, sizes, data = (np.concatenate(x) for x in parts.values())
     rows, starts, sizes, places = (x.astype(np.int64) for x in (rows, starts, sizes, places))
