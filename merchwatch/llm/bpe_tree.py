@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from merchwatch.llm.memo import Memo, shared
+from merchwatch.llm.memo import Memo, release, shared
 from merchwatch.llm.texts import bytes_of, extended, extended_schema
 
 #: Longest run of symbols that is encoded in one go.
@@ -91,7 +91,7 @@ def _memo(path: str) -> Memo:
     tokenizer.no_padding()
     if tokenizer.decoder is not None:
         raise ValueError("the tokenizer must join its tokens with spaces, as it does without a decoder")
-    return Memo(TreeEncoder(tokenizer).words, 250_000)
+    return Memo(TreeEncoder(tokenizer).words)
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, keep: list[str] = ("doc_id",), text_col: str = "text") -> DataFrame:
@@ -115,5 +115,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, keep: list[str] = ("
                 ids = pa.array([b"".join([x[0] for x in f]) for f in found], pa.binary())
                 decoded = pa.array([b"".join([x[1] for x in f])[1:] for f in found], pa.binary()).cast(pa.string())
                 yield extended(batch.slice(first, 256), keep, {"ids": ids, "decoded": decoded})
+        memo.clear()
+        release()
 
     return docs.select(*(f"`{k}`" for k in keep), docs[text_col].alias("__text__")).mapInArrow(encode, extended_schema(docs, keep, "ids binary, decoded string"))

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from merchwatch.llm.texts import Texts, extended, extended_schema, mix, repeated, repeats_earlier, slices, within
+from merchwatch.llm.memo import release
+from merchwatch.llm.texts import Texts, extended, extended_schema, mix, repeated, repeats_earlier, slices, with_text, within
 
 _BYTES = np.arange(256)
 CAPITAL, SMALL, DIGIT = ((_BYTES >= a) & (_BYTES <= b) for a, b in ((65, 90), (97, 122), (48, 57)))
@@ -153,10 +154,12 @@ def score_quality(docs: DataFrame, field: LineField, keep: list[str] = ("doc_id"
     by one, so ids may be null or repeat; an empty table gives an empty result; a kept column named score is replaced.
     """
     keep = list(keep)
+    rows, text = with_text(docs, keep, text_col)
 
     def score(batches):
         for batch in batches:
-            for first, texts in slices(batch.column("__text__")):
+            for first, texts in slices(batch.column(text)):
                 yield extended(batch.slice(first, len(texts)), keep, {"score": pa.array(field.score(texts), pa.float64())})
+        release()
 
-    return docs.select(*(f"`{k}`" for k in keep), docs[text_col].alias("__text__")).mapInArrow(score, extended_schema(docs, keep, "score double"))
+    return rows.mapInArrow(score, extended_schema(docs, keep, "score double"))

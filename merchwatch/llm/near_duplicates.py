@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchwatch.llm.components import components
+from merchwatch.llm.memo import release
 from merchwatch.llm.stored import stored
 from merchwatch.llm.texts import Texts, mix, slices
 
@@ -118,6 +119,7 @@ def compare_nodes(batches, words: int, percent: int):
         rest = table.slice(whole)
     if rest is not None and len(rest):
         yield compared(rest)
+    release()
 
 
 def nodes_of(sets: DataFrame, trees: int, levels: int, node: int) -> DataFrame:
@@ -161,6 +163,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             for first, texts in slices(batch.column("text")):
                 yield pa.RecordBatch.from_pydict({"id": batch.column("id").slice(first, len(texts))} | sketch(texts, words, trees, levels))
+        release()
 
     rows = stored(table.mapInArrow(sketched, "id long, n_shingles long, digest binary, tokens array<long>"), "sketches")
     sets = stored(rows.where("id is not null and digest is not null").groupBy("n_shingles", "digest").agg(F.min("id").alias("id"), F.any_value("tokens").alias("tokens")), "sets")

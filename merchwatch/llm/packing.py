@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from merchwatch.llm.memo import Memo, shared
+from merchwatch.llm.memo import Memo, release, shared
 from merchwatch.llm.stored import stored
 from merchwatch.llm.texts import bytes_of, extended, extended_schema
 
@@ -194,6 +194,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, room: int =
                 at, *new = zip(*rows, strict=True)
                 kinds = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
                 yield extended(batch.take(pa.array(at)), keep, {k: pa.array(v, t) for (k, t), v in zip(kinds.items(), new, strict=True)})
+        encoder.heads.clear()
+        encoder.memo.clear()
+        release()
 
     return docs.select(*(f"`{k}`" for k in keep), docs[text_col].alias("__text__")).mapInArrow(
         cut, extended_schema(docs, keep, "piece int, start long, length long, ids binary")

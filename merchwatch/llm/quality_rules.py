@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from merchwatch.llm.texts import Texts, extended, extended_schema, mix, repeated, repeats_earlier, slices, within
+from merchwatch.llm.memo import release
+from merchwatch.llm.texts import Texts, extended, extended_schema, mix, repeated, repeats_earlier, slices, with_text, within
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -107,12 +108,14 @@ def apply_quality_rules(docs: DataFrame, keep: list[str] = ("doc_id",), text_col
     table gives an empty result; a kept column that has the name of a result is replaced by it.
     """
     order, keep = cascade_order(docs.limit(sample_rows), rules, text_col), list(keep)
+    rows, text = with_text(docs, keep, text_col)
 
     def judge(batches):
         for batch in batches:
-            for first, texts in slices(batch.column("__text__")):
+            for first, texts in slices(batch.column(text)):
                 found = judged(texts, order)
                 yield extended(batch.slice(first, len(texts)), keep, {k: pa.array(v, pa.bool_() if v.dtype == bool else pa.int64()) for k, v in found.items()})
+        release()
 
     schema = extended_schema(docs, keep, ", ".join(f"{m} long" for m in MEASURES) + ", base_failed boolean, kept boolean")
-    return docs.select(*(f"`{k}`" for k in keep), docs[text_col].alias("__text__")).mapInArrow(judge, schema)
+    return rows.mapInArrow(judge, schema)

@@ -162,3 +162,9 @@ def extended_schema(docs, keep: list[str], more: str) -> str:
     new = {x.split()[0] for x in more.split(",")}
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*(f"`{k}`" for k in keep)).schema if f.name not in new]
     return ", ".join([*kept, more])
+
+
+def with_text(docs, keep: list[str], text_col: str):
+    """The kept columns and the text, which is sent to Python once even if it is kept, and the text's name there."""
+    kept = docs.select(*(f"`{k}`" for k in keep))
+    return (kept, text_col) if text_col in keep else (docs.select(*(f"`{k}`" for k in keep), docs[text_col].alias("__text__")), "__text__")

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from merchwatch.llm.memo import Memo, shared
+from merchwatch.llm.memo import Memo, release, shared
 from merchwatch.llm.texts import bytes_of, extended, extended_schema
 
 MARK = "▁"
@@ -116,5 +116,7 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int, keep: list[str] =
                 found = np.array([counts.count(t, limit) for t in texts], np.int64).reshape(-1, 2)
                 new = {"n_bytes": pa.array([len(t) for t in texts], pa.int64()), "n_tokens": pa.array(found[:, 0]), "fit_chars": pa.array(found[:, 1])}
                 yield extended(batch.slice(first, 256), keep, new)
+        counts.memo.clear()
+        release()
 
     return docs.select(*(f"`{k}`" for k in keep), docs[text_col].alias("__text__")).mapInArrow(count, extended_schema(docs, keep, "n_bytes long, n_tokens long, fit_chars long"))
