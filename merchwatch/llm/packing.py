@@ -147,17 +147,30 @@ class SpacedEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        self.spaced = np.array([t.startswith("\u0120") for t in tokens])  # how the tokenizer writes a space
         self.heads, self.memo = Memo(self.first_words), Memo(self.words)
 
     def ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def first_words(self, words: list[bytes], space: str = "") -> list[bytes | None]:
+    def first_words(self, words: list[bytes]) -> list[bytes | None]:
+        """Ids of words at the beginning of a text; None where what follows could change them."""
         plain = [w.decode("utf-8", "replace") for w in words]
-        return [x if t and not t[-1].isspace() else None for t, x in zip(plain, self.ids([space + t for t in plain]), strict=True)]
+        return [x if t and not t[-1].isspace() else None for t, x in zip(plain, self.ids(plain), strict=True)]
 
     def words(self, words: list[bytes]) -> list[bytes | None]:
-        return self.first_words(words, " ")
+        """Ids of words with the space before them, encoded as one text; None where what follows could change them."""
+        plain = [w.decode("utf-8", "replace") for w in words]
+        apart = [i for i, t in enumerate(plain) if t and not t[-1].isspace()]
+        ids = np.frombuffer(self.ids(["".join([" " + plain[i] for i in apart])])[0], "<u4")
+        edges = np.append(np.flatnonzero(self.spaced[ids]), len(ids)) * 4
+        if len(edges) != len(apart) + 1:
+            raise ValueError("the tokenizer doesn't keep a space with the word behind it")
+        out, data, edges = [None] * len(words), ids.tobytes(), edges.tolist()
+        for i, first, last in zip(apart, edges, edges[1:]):
+            out[i] = data[first:last]
+        return out
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [t.split(b" ") for t in texts]
