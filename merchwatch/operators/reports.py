@@ -127,8 +127,9 @@ def score_histogram(latest: DataFrame, bins: int = 30, score: str = "score") ->
         "__lo": F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0),
         "__hi": F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0),
     })
-    width = (F.col("__hi") - F.col("__lo")) / bins
-    bin_of = F.least(F.floor((F.col(score) - F.col("__lo")) / width) + 1, F.lit(bins)).cast("int")
+    # Multiplying first keeps scores that lie on an edge in the bin that begins there.
+    place = (F.col(score) - F.col("__lo")) * bins / (F.col("__hi") - F.col("__lo"))
+    bin_of = F.least(F.floor(place) + 1, F.lit(bins)).cast("int")
     counts = per_score.groupBy(bin_of.alias("bin")).agg(F.sum("__n").alias("count"))
     bounds = per_score.groupBy().agg(F.max("__lo").alias("__lo"), F.max("__hi").alias("__hi"))
     edges = bounds.select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,3 +105,16 @@ def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
         spark=spark,
         data_dir=data_dir,
     )
+
+
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None if nothing has been stored at the path yet.
+
+    Spark looks for the path, so this holds on any storage that it can read; any other failure is raised.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -17,6 +17,7 @@ ROWS = [
     ("B000000001", 95, "매출 감소\r\n고객 이탈", None),
     ("B000000003", 10, None, 0.0),
     ("B000000004", 10, "", -3.25),
+    ("B000000005", 10, " padded  ", 1.0),
 ]
 
 
@@ -28,8 +29,7 @@ def test_round_trip_with_bom_and_multiline_text(spark, scratch_dir):
     with open(path, "rb") as fh:
         assert fh.read(3) == b"\xef\xbb\xbf"
     back = read_csv_report(spark, folder, df.schema).collect()
-    assert [r.merchant_id for r in back] == ["B000000001", "B000000002", "B000000003", "B000000004"]
+    assert [r.merchant_id for r in back] == ["B000000001", "B000000002", "B000000003", "B000000004", "B000000005"]
     got = {r.merchant_id: tuple(r) for r in back}
     for row in ROWS:
-        expected = tuple(None if v == "" else v for v in row)
-        assert got[row[0]] == expected
+        assert got[row[0]] == row
