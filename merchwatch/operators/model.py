@@ -5,12 +5,14 @@ per level present in the training rows (one-vs-rest, the fits run
 concurrently) and the four binary probabilities are normalised to sum to 1; a
 level absent from training gets 0.
 
-Early stopping with patience: every binary model is fitted for the full round
-budget; its trees are read back from the saved model's node table (a few
-thousand nodes), broadcast, and evaluated on Arrow batches in ``mapInPandas``.
-Each task reduces its rows to one partial loss sum per round, so the loss
-after every round costs one pass over the rows.  The kept round is the one
-with the lowest validation loss; predictions add up the trees up to that round.
+Early stopping with patience: the trees of a fit are read back from the saved
+model's node table, broadcast, and evaluated on Arrow batches in
+``mapInPandas``.  Each task reduces its rows to one partial loss sum per round,
+so the loss after every round costs one pass over the rows.  MLlib cannot
+continue a fit, so one that is still improving is repeated with twice the
+rounds, until the lowest validation loss is ``patience`` rounds old or
+``max_rounds`` is reached.  Predictions add up the trees up to the round with
+the lowest validation loss.
 """
 
 from __future__ import annotations
@@ -32,11 +34,16 @@ from merchwatch.session import work_folder
 
 LEVELS = (0, 1, 2, 3)
 FEATURES_COL = "__features"
+ROWS_PER_PARTITION = 10_000
 
 
 @dataclass(frozen=True)
 class BoostParams:
-    """Tree-boosting settings (names follow the usual boosting vocabulary)."""
+    """Tree-boosting settings (names follow the usual boosting vocabulary).
+
+    ``fit_rows`` bounds the labelled rows that a fit learns from, and those that
+    it validates on: larger tables are sampled.  Scoring always covers all rows.
+    """
 
     max_depth: int
     learning_rate: float
@@ -47,11 +54,7 @@ class BoostParams:
     patience: int = 100
     max_bins: int = 32
     seed: int = 42
-
-    def with_rounds(self, rounds: int) -> "BoostParams":
-        return BoostParams(self.max_depth, self.learning_rate, self.min_rows_per_leaf,
-                           self.row_fraction, self.feature_fraction, rounds, self.patience,
-                           self.max_bins, self.seed)
+    fit_rows: int = 30_000
 
 
 # Settings of the two model presets.
@@ -89,30 +92,28 @@ class Trees:
 
 
 def tree_evaluator():
-    """A function ``outputs(trees, x, rounds) -> (n, rounds)`` giving the weighted
-    output of each of the first ``rounds`` trees per row.  Built as a closure so
-    that it travels to the workers by value, with numpy as its only dependency."""
+    """A function ``output(trees, x, i) -> (n,)`` giving the weighted output of tree
+    ``i`` per row (0 beyond the last tree).  Built as a closure so that it travels
+    to the workers by value, with numpy as its only dependency."""
 
-    def outputs(t: dict, x, rounds: int):
+    def output(t: dict, x, i: int):
         import numpy as np
 
         n = x.shape[0]
-        rounds = min(rounds, len(t["value"]))
-        out = np.empty((n, rounds))
+        if i >= len(t["value"]):
+            return np.zeros(n)
         rows = np.arange(n)
-        for i in range(rounds):
-            node = np.zeros(n, dtype=np.int64)
-            feat, thr, lft, rgt = t["feature"][i], t["threshold"][i], t["left"][i], t["right"][i]
-            for _ in range(t["depth"] + 1):
-                inner = lft[node] >= 0
-                if not inner.any():
-                    break
-                go_left = x[rows, np.maximum(feat[node], 0)] <= thr[node]
-                node = np.where(inner, np.where(go_left, lft[node], rgt[node]), node)
-            out[:, i] = t["value"][i][node]
-        return out * np.asarray(t["weights"][:rounds])[None, :]
+        node = np.zeros(n, dtype=np.int64)
+        feat, thr, lft, rgt = t["feature"][i], t["threshold"][i], t["left"][i], t["right"][i]
+        for _ in range(t["depth"] + 1):
+            inner = lft[node] >= 0
+            if not inner.any():
+                break
+            go_left = x[rows, np.maximum(feat[node], 0)] <= thr[node]
+            node = np.where(inner, np.where(go_left, lft[node], rgt[node]), node)
+        return t["value"][i][node] * t["weights"][i]
 
-    return outputs
+    return output
 
 
 def read_trees(spark, model: GBTClassificationModel, path: str, depth: int) -> Trees:
@@ -176,7 +177,7 @@ class Booster:
         rounds = self.rounds
         present = self.levels_present
         shipped = df.sparkSession.sparkContext.broadcast({lv: t.payload() for lv, t in self.trees.items()})
-        outputs = tree_evaluator()
+        output = tree_evaluator()
 
         def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             import numpy as np
@@ -187,8 +188,9 @@ class Booster:
                 raw = np.zeros((len(pdf), len(LEVELS)))
                 for lv in LEVELS:
                     if lv in trees:
-                        m = outputs(trees[lv], x, rounds).sum(axis=1)
-                        raw[:, lv] = 1.0 / (1.0 + np.exp(-2.0 * m))
+                        for i in range(rounds):
+                            raw[:, lv] += output(trees[lv], x, i)
+                        raw[:, lv] = 1.0 / (1.0 + np.exp(-2.0 * raw[:, lv]))
                     elif len(present) == 1 and lv in present:
                         raw[:, lv] = 1.0
                 total = raw.sum(axis=1, keepdims=True)
@@ -221,42 +223,77 @@ def levels_in(df: DataFrame, label: str) -> tuple[int, ...]:
                         if r[0] is not None))
 
 
+def bounded_rows(df: DataFrame, rows: int, seed: int) -> DataFrame:
+    """``df`` itself, or a seeded sample of about ``rows`` rows if it has more, in
+    partitions large enough for the many short jobs of a boosted fit."""
+    total = df.count()
+    if total > rows:
+        df = df.sample(rows / total, seed)
+    return df.coalesce(1 + min(total, rows) // ROWS_PER_PARTITION)
+
+
+def early_stop(losses: Sequence[float], patience: int) -> tuple[int, int]:
+    """The 1-based round with the lowest loss, and the last round of a fit that
+    waits ``patience`` rounds for a lower one."""
+    best = 1
+    for r, loss in enumerate(losses, 1):
+        if loss < losses[best - 1]:
+            best = r
+        elif r - best >= patience:
+            return best, r
+    return best, len(losses)
+
+
 def fit_boosted(train: DataFrame, features: Sequence[str], label: str, params: BoostParams,
                 validation: DataFrame | None = None) -> Booster:
-    """Fit one binary GBT per level present (concurrently); with ``validation``
-    rows, compute the loss curve and keep the round with the lowest validation loss."""
+    """Fit one binary GBT per level present (concurrently).  With ``validation``
+    rows, rounds are added until ``params.patience`` of them bring no lower
+    validation loss, and the round with the lowest is kept; without, all
+    ``params.max_rounds`` are fitted."""
     features = list(features)
     spark = train.sparkSession
+    train = bounded_rows(train.select(*features, label), params.fit_rows, params.seed).persist()
     data = assemble(train, features).select(FEATURES_COL, F.col(label).cast("int").alias("__y"))
     present = levels_in(train, label)
-    models: dict[int, GBTClassificationModel] = {}
-
-    def fit_level(level: int) -> GBTClassificationModel:
-        gbt = GBTClassifier(
-            featuresCol=FEATURES_COL, labelCol="__bin", maxDepth=params.max_depth,
-            stepSize=params.learning_rate, maxIter=params.max_rounds,
-            minInstancesPerNode=params.min_rows_per_leaf, subsamplingRate=params.row_fraction,
-            featureSubsetStrategy=str(params.feature_fraction), maxBins=params.max_bins,
-            seed=params.seed + level,
-        )
-        return gbt.fit(data.withColumn("__bin", (F.col("__y") == level).cast("double")))
-
-    if len(present) > 1:
-        with ThreadPoolExecutor(max_workers=len(present)) as pool:
-            for level, model in zip(present, pool.map(fit_level, present)):
-                models[level] = model
-    path = work_folder(spark, "model")
-    trees = {lv: read_trees(spark, m, os.path.join(path, f"level_{lv}"), params.max_depth)
-             for lv, m in models.items()}
-    booster = Booster(features, models, params.max_rounds, trees, levels_present=present, path=path)
-    if validation is not None and models:
-        rows = loss_curve(booster, train, validation, label, params.max_rounds)
-        best = min(rows, key=lambda r: (r[2], r[0]))[0]
-        keep_until = min(params.max_rounds, best + params.patience)
-        kept = [(r, t, v, r == best) for r, t, v in rows if r <= keep_until]
-        booster.curve = spark.createDataFrame(
-            kept, "round int, train_loss double, validation_loss double, best boolean")
+
+    def fit_levels(rounds: int) -> Booster:
+        def fit_level(level: int) -> GBTClassificationModel:
+            gbt = GBTClassifier(
+                featuresCol=FEATURES_COL, labelCol="__bin", maxDepth=params.max_depth,
+                stepSize=params.learning_rate, maxIter=rounds,
+                minInstancesPerNode=params.min_rows_per_leaf, subsamplingRate=params.row_fraction,
+                featureSubsetStrategy=str(params.feature_fraction), maxBins=params.max_bins,
+                seed=params.seed + level,
+            )
+            return gbt.fit(data.withColumn("__bin", (F.col("__y") == level).cast("double")))
+
+        models: dict[int, GBTClassificationModel] = {}
+        if len(present) > 1:
+            with ThreadPoolExecutor(max_workers=len(present)) as pool:
+                models = dict(zip(present, pool.map(fit_level, present)))
+        path = work_folder(spark, "model")
+        trees = {lv: read_trees(spark, m, os.path.join(path, f"level_{lv}"), params.max_depth)
+                 for lv, m in models.items()}
+        return Booster(features, models, rounds, trees, levels_present=present, path=path)
+
+    if validation is None:
+        booster = fit_levels(params.max_rounds)
+    else:
+        validation = bounded_rows(validation.select(*features, label), params.fit_rows, params.seed).persist()
+        rounds = min(params.max_rounds, 2 * params.patience)
+        while True:
+            booster = fit_levels(rounds)
+            curve = loss_curve(booster, train, validation, label, rounds) if booster.models else []
+            best, last = early_stop([v for _, _, v in curve], params.patience)
+            if not curve or last - best >= params.patience or rounds == params.max_rounds:
+                break
+            rounds = min(params.max_rounds, 2 * rounds)
         booster.rounds = best
+        booster.curve = spark.createDataFrame(
+            [(r, t, v, r == best) for r, t, v in curve[:last]],
+            "round int, train_loss double, validation_loss double, best boolean")
+        validation.unpersist()
+    train.unpersist()
     return booster
 
 
@@ -273,7 +310,7 @@ def loss_curve(booster: Booster, train: DataFrame, validation: DataFrame, label:
     nfeat = len(booster.features)
     levels = sorted(booster.trees)
     shipped = both.sparkSession.sparkContext.broadcast({lv: t.payload() for lv, t in booster.trees.items()})
-    outputs = tree_evaluator()
+    output = tree_evaluator()
 
     def per_round(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import numpy as np
@@ -288,17 +325,15 @@ def loss_curve(booster: Booster, train: DataFrame, validation: DataFrame, label:
             x = pdf[[f"__x{i}" for i in range(nfeat)]].to_numpy(dtype=float)
             y = pdf["__y"].to_numpy()
             v = pdf["__v"].to_numpy()
-            probs = [1.0 / (1.0 + np.exp(-2.0 * np.cumsum(outputs(trees[lv], x, rounds), axis=1)))
-                     for lv in levels]
-            p = np.stack(probs, axis=2)
-            p = p / p.sum(axis=2, keepdims=True)
             idx = np.array([levels.index(lab) if lab in levels else -1 for lab in y])
-            picked = np.where(idx[:, None] >= 0, p[np.arange(len(y)), :, np.maximum(idx, 0)], 0.0)
-            loss = -np.log(np.maximum(picked, 1e-15))
-            for s in (0, 1):
-                mask = v == s
-                sums[s] += loss[mask].sum(axis=0)
-                counts[s] += mask.sum()
+            margins = np.zeros((len(y), len(levels)))
+            counts += np.bincount(v, minlength=2)
+            for r in range(rounds):
+                for j, lv in enumerate(levels):
+                    margins[:, j] += output(trees[lv], x, r)
+                p = 1.0 / (1.0 + np.exp(-2.0 * margins))
+                picked = np.where(idx >= 0, p[np.arange(len(y)), np.maximum(idx, 0)] / p.sum(axis=1), 0.0)
+                sums[:, r] += np.bincount(v, -np.log(np.maximum(picked, 1e-15)), minlength=2)
         rows = [(s, r + 1, float(sums[s, r]), float(counts[s])) for s in (0, 1) for r in range(rounds)]
         yield pd.DataFrame(rows, columns=["split", "round", "loss_sum", "rows"])
 
@@ -313,9 +348,11 @@ def loss_curve(booster: Booster, train: DataFrame, validation: DataFrame, label:
                   for r in totals)
 
 
-def feature_importance(booster: Booster, spark, families=None, top: int = 40) -> DataFrame:
+def feature_importance(booster: Booster, spark, families=None, top: int = 40,
+                       leave_out: Sequence[str] = ()) -> DataFrame:
     """Total gain (impurity decrease x node rows) and split count per feature over
-    the kept rounds of every level's trees, read from the saved node tables."""
+    the kept rounds of every level's trees, read from the saved node tables; the
+    features in ``leave_out`` are not ranked."""
     empty = "rank int, feature string, gain double, splits bigint, family string"
     if not booster.models:
         return spark.createDataFrame([], empty)
@@ -328,7 +365,8 @@ def feature_importance(booster: Booster, spark, families=None, top: int = 40) ->
             (F.col("nodeData.gain") * F.col("nodeData.rawCount")).alias("gain"),
         )
         nodes = part if nodes is None else nodes.unionByName(part)
-    names = spark.createDataFrame(list(enumerate(booster.features)), "idx int, feature string")
+    names = spark.createDataFrame(
+        [(i, f) for i, f in enumerate(booster.features) if f not in leave_out], "idx int, feature string")
     per = nodes.groupBy("idx").agg(F.sum("gain").alias("gain"), F.count(F.lit(1)).alias("splits"))
     out = per.join(F.broadcast(names), "idx").select(
         "feature", F.greatest(F.col("gain"), F.lit(0.0)).alias("gain"), "splits")

@@ -235,11 +235,11 @@ def approx_score_quantiles(scored: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
-def approx_district_merchants(panel: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct merchants per district (HyperLogLog++ sketches merged
-    across tasks; small counts are exact in its sparse/linear-counting regime)."""
+def approx_district_merchants(panel: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Approximate distinct merchants per district.  Theta sketches hold up to
+    2^log_entries hashes and are merged across tasks; counts below that are exact."""
     return panel.filter(F.col("district").isNotNull()).groupBy("district").agg(
-        F.approx_count_distinct("merchant_id", rsd).cast("bigint").alias("merchants")
+        F.theta_sketch_estimate(F.theta_sketch_agg("merchant_id", log_entries)).cast("bigint").alias("merchants")
     )
 
 

@@ -78,6 +78,14 @@ def forecast_panel(inputs: Inputs, period: Period = FORECAST_PERIOD) -> DataFram
     return apply_scorecard(feats, CARD_A, score="rule_score", level="rule_level")
 
 
+def candidate_panel(inputs: Inputs, period: Period = FORECAST_PERIOD) -> DataFrame:
+    """The period's rows with every candidate feature.  Sales windows look back
+    over the whole history, customer-mix and context changes over the period."""
+    feats = sales_window_features(panel_of(inputs), FULL)
+    feats = feats.filter(F.date_format("month", "yyyyMM").between(period.start, period.end))
+    return with_days_since_open(with_calendar(context_features(customer_mix_features(feats))))
+
+
 def hybrid_panel(inputs: Inputs) -> DataFrame:
     """Whole panel with the hybrid feature set and card B ``score``/``level`` labels."""
     panel = panel_of(inputs, context=True)

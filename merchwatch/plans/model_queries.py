@@ -16,7 +16,7 @@ executor's work be re-read instead of recomputed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.ml.feature import StringIndexer
@@ -44,18 +44,20 @@ from merchwatch.operators.windows import (
     streak_columns,
     window_feature_columns,
 )
-from merchwatch.plans.features import forecast_panel, hybrid_panel, rule_scored
-from merchwatch.session import ensure_checkpoint_dir
+from merchwatch.plans.features import candidate_panel, forecast_panel, hybrid_panel, rule_scored
+from merchwatch.plans.outputs import deliver
+from merchwatch.session import ensure_checkpoint_dir, work_folder
 from merchwatch.sources.readers import read_inputs
 from merchwatch.sources.schemas import SHARE_COLUMNS
 
 KEY = ["merchant_id", "month"]
 
-# Rounds fitted per level by the registered jobs.  The presets allow up to
-# 1000 (forecast) or 500 (hybrid) rounds with patience 100 or 50; MLlib fits
-# trees one round at a time, so the jobs run a fixed budget and stop at the
-# best validation round within it.
-ROUND_BUDGET = 30
+# Most rounds per level that the jobs fit unless given other settings.  The presets
+# allow more, but the validation loss falls slowly from here on (by about 2 % in
+# the next hundred rounds), while every round costs as much as the first.
+ROUND_LIMIT = 100
+FORECAST_JOB = replace(FORECAST_PARAMS, max_rounds=ROUND_LIMIT)
+HYBRID_JOB = replace(HYBRID_PARAMS, max_rounds=ROUND_LIMIT)
 
 NUMERIC_CANDIDATES = (
     *METRICS, *SALES_DOUBLES, *SHARE_COLUMNS, "repeat_rate", "new_rate",
@@ -159,7 +161,7 @@ def null_rates(panel: DataFrame, candidates=NUMERIC_CANDIDATES) -> DataFrame:
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null rate of each numeric candidate feature and whether the model keeps it."""
-    return null_rates(forecast_panel(read_inputs(spark, data_dir)))
+    return null_rates(candidate_panel(read_inputs(spark, data_dir)))
 
 
 def feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,23 +236,20 @@ def encode_with(indexers: list, df: DataFrame, cols=CATEGORICAL) -> DataFrame:
 _FITTED: dict[tuple, object] = {}
 
 
-def _cached(kind: str, spark: SparkSession, data_dir: str, params, rounds, build):
-    key = (kind, spark.sparkContext.applicationId, data_dir, params, rounds)
+def _cached(kind: str, spark: SparkSession, data_dir: str, params, build):
+    key = (kind, spark.sparkContext.applicationId, data_dir, params)
     if key not in _FITTED:
         _FITTED[key] = build()
     return _FITTED[key]
 
 
-def fit_forecast(spark: SparkSession, data_dir: str, params: BoostParams = FORECAST_PARAMS,
-                 rounds: int = ROUND_BUDGET) -> FittedForecast:
+def fit_forecast(spark: SparkSession, data_dir: str, params: BoostParams = FORECAST_JOB) -> FittedForecast:
     """Fit the forecast model: train on the first 80% of training rows (in key
     order) and stop early on the last 20% of them.  Fitted once per session."""
-    return _cached("forecast", spark, data_dir, params, rounds,
-                   lambda: _fit_forecast(spark, data_dir, params, rounds))
+    return _cached("forecast", spark, data_dir, params, lambda: _fit_forecast(spark, data_dir, params))
 
 
-def _fit_forecast(spark: SparkSession, data_dir: str, params: BoostParams,
-                  rounds: int) -> FittedForecast:
+def _fit_forecast(spark: SparkSession, data_dir: str, params: BoostParams) -> FittedForecast:
     panel = forecast_labelled(spark, data_dir)
     split = checkpointed(forecast_split(panel))
     train_all = split.filter(F.col("split") == "train")
@@ -260,7 +259,7 @@ def _fit_forecast(spark: SparkSession, data_dir: str, params: BoostParams,
     features = chosen_features(panel)
     indexers = fit_indexers(fit_rows)
     all_features = features + [f"{c}_code" for c in CATEGORICAL]
-    booster = fit_boosted(encode_with(indexers, fit_rows), all_features, "label", params.with_rounds(rounds),
+    booster = fit_boosted(encode_with(indexers, fit_rows), all_features, "label", params,
                           validation=encode_with(indexers, valid_rows))
     fitted = FittedForecast(booster, all_features, indexers, panel, split)
     return fitted
@@ -307,20 +306,27 @@ def expected_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 40 features of the fitted forecast model by total gain."""
     fitted = fit_forecast(spark, data_dir)
-    return booster_importance(fitted.booster, spark, first_family, 40)
+    return booster_importance(fitted.booster, spark, first_family, 40, [f"{c}_code" for c in CATEGORICAL])
 
 
 def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-vs-rest average precision per level on forecast test rows."""
-    fitted = fit_forecast(spark, data_dir)
-    test = fitted.split.filter(F.col("split") == "test").select(*KEY, "label")
-    # The metric reads the scored rows from several branches; materialising
-    # them once keeps the tree evaluation from running once per branch.
-    pred = checkpointed(forecast_predictions(fitted).join(test, KEY, "inner").select(
-        "label", "p0", "p1", "p2", "p3"))
+    pred = scored_test_rows(fit_forecast(spark, data_dir))
     return metrics.average_precision(pred, "label", ["p0", "p1", "p2", "p3"])
 
 
+def scored_test_rows(fitted: FittedForecast) -> DataFrame:
+    """Label, probabilities and predicted level of the forecast test rows, stored
+    so that the metrics' branches don't each evaluate the trees."""
+    test = fitted.split.filter(F.col("split") == "test")
+    return checkpointed(fitted.booster.predict(fitted.encode(test), ["label"]))
+
+
+def forecast_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the forecast model on its test rows."""
+    return metrics.classification_report(scored_test_rows(fit_forecast(spark, data_dir)), "label", "pred_level")
+
+
 # Row columns carried through scoring by the latest-month reports, so the
 # probabilities arrive on the report rows without a join back.
 FORECAST_COLUMNS = (
@@ -333,6 +339,10 @@ HYBRID_COLUMNS = ("merchant_id", "month", "name", "zone", "city", "level", "scor
                   "sales_trend_3", "sales_streak_0", "tenure")
 
 
+def by_risk() -> list[Column]:
+    return [F.col("pred_score").desc(), F.col("merchant_id").asc()]
+
+
 def _scored_latest(booster: Booster, rows: DataFrame, carry) -> DataFrame:
     """``rows`` scored by ``booster`` with the ``carry`` columns kept alongside."""
     return booster.predict(rows, list(carry))
@@ -345,11 +355,14 @@ FORECAST_REPORT = (
 )
 
 
-def forecast_warning_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted risk with demographics for every merchant of the latest month."""
+def forecast_warning_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Predicted risk with demographics for every merchant of the latest month.
+
+    ``folder`` (by default a new one under the session's work folder) receives
+    the report as CSV, and the model's test report and confusion matrix."""
     fitted = fit_forecast(spark, data_dir)
     rows = _scored_latest(fitted.booster, fitted.encode(latest_snapshot(fitted.panel)), FORECAST_COLUMNS)
-    return rows.select(
+    report = rows.select(
         "merchant_id", "name", "zone", "city", "pred_level",
         (33 * F.col("p1") + 66 * F.col("p2") + 100 * F.col("p3")).alias("pred_score"),
         "p0", "p1", "p2", "p3", "sales", "sales_pct_3",
@@ -358,6 +371,11 @@ def forecast_warning_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("days_since_open").cast("int").alias("days_since_open"),
         level_name("pred_level").alias("level_name"),
     )
+    test = scored_test_rows(fitted)
+    return deliver(
+        report, by_risk(), folder or work_folder(spark, "forecast-warnings"),
+        test_report=metrics.classification_report(test, "label", "pred_level"),
+        confusion_matrix=metrics.confusion_matrix(test, "label", "pred_level"))
 
 
 def top_forecast_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -473,17 +491,15 @@ class FittedHybrid:
     booster: Booster
     panel: DataFrame
     indexers: list
+    split: DataFrame
 
 
-def fit_hybrid(spark: SparkSession, data_dir: str, params: BoostParams = HYBRID_PARAMS,
-               rounds: int = ROUND_BUDGET) -> FittedHybrid:
+def fit_hybrid(spark: SparkSession, data_dir: str, params: BoostParams = HYBRID_JOB) -> FittedHybrid:
     """Fit the hybrid model on card B levels (once per session)."""
-    return _cached("hybrid", spark, data_dir, params, rounds,
-                   lambda: _fit_hybrid(spark, data_dir, params, rounds))
+    return _cached("hybrid", spark, data_dir, params, lambda: _fit_hybrid(spark, data_dir, params))
 
 
-def _fit_hybrid(spark: SparkSession, data_dir: str, params: BoostParams,
-                rounds: int) -> FittedHybrid:
+def _fit_hybrid(spark: SparkSession, data_dir: str, params: BoostParams) -> FittedHybrid:
     panel = checkpointed(hybrid_panel(read_inputs(spark, data_dir)))
     rows = panel.filter(F.col("tenure") >= 3)
     split = checkpointed(split_by_level(rows, "level"))
@@ -496,25 +512,42 @@ def _fit_hybrid(spark: SparkSession, data_dir: str, params: BoostParams,
     indexers = fit_indexers(fit_rows, cats)
     all_features = feats + [f"{c}_code" for c in cats]
     booster = fit_boosted(encode_with(indexers, fit_rows, cats), all_features, "level",
-                          params.with_rounds(rounds), validation=encode_with(indexers, valid_rows, cats))
-    return FittedHybrid(booster, panel, indexers)
+                          params, validation=encode_with(indexers, valid_rows, cats))
+    return FittedHybrid(booster, panel, indexers, split)
+
+
+def scored_holdout(fitted: FittedHybrid) -> DataFrame:
+    """Card B level and predicted level of the rows held out from the hybrid fit."""
+    test = fitted.split.filter(F.col("split") == "test")
+    return checkpointed(fitted.booster.predict(encode_with(fitted.indexers, test, ("industry", "zone")), ["level"]))
+
 
+def hybrid_agreement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the hybrid model reproduces card B levels on held-out rows."""
+    return metrics.classification_report(scored_holdout(fit_hybrid(spark, data_dir)), "level", "pred_level")
 
-def hybrid_predictions(fitted: FittedHybrid, rows: DataFrame) -> DataFrame:
-    return fitted.booster.predict(encode_with(fitted.indexers, rows, ("industry", "zone")), KEY)
 
+def hybrid_warning_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Card B level and the model's predicted level and probabilities, latest month.
 
-def hybrid_warning_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Card B level and the model's predicted level and probabilities, latest month."""
+    ``folder`` (by default a new one under the session's work folder) receives
+    the report as CSV, the hold-out report and confusion matrix, and the thirty
+    most important features by gain, with their numbers of splits."""
     fitted = fit_hybrid(spark, data_dir)
     latest = encode_with(fitted.indexers, latest_snapshot(fitted.panel), ("industry", "zone"))
     rows = _scored_latest(fitted.booster, latest, HYBRID_COLUMNS)
-    return rows.select(
+    report = rows.select(
         "merchant_id", "name", "zone", "city", F.col("level").cast("int").alias("level"), "pred_level",
         "score", (25 * F.col("p1") + 50 * F.col("p2") + 75 * F.col("p3")).alias("pred_score"),
         "p0", "p1", "p2", "p3", "sales", "sales_trend_3",
         F.col("sales_streak_0").alias("sales_streak"), F.col("tenure").cast("int").alias("tenure"),
     )
+    test = scored_holdout(fitted)
+    return deliver(
+        report, by_risk(), folder or work_folder(spark, "hybrid-warnings"),
+        holdout_report=metrics.classification_report(test, "level", "pred_level"),
+        confusion_matrix=metrics.confusion_matrix(test, "level", "pred_level"),
+        feature_importance=booster_importance(fitted.booster, spark, first_family, 30))
 
 
 def rule_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -531,7 +564,6 @@ def rule_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 __all__ = [
     "analysis_prompts",
-    "ROUND_BUDGET",
     "class_weights",
     "classification_report",
     "confusion_matrix",
@@ -541,7 +573,9 @@ __all__ = [
     "feature_groups",
     "global_attributions",
     "feature_importance",
+    "forecast_test_report",
     "forecast_warning_job",
+    "hybrid_agreement_report",
     "hybrid_warning_job",
     "monthly_backtest",
     "rolling_cv",

@@ -20,33 +20,37 @@ from merchwatch.operators.windows import (
     window_feature_columns,
 )
 from merchwatch.plans.features import panel_of, with_calendar, with_days_since_open
+from merchwatch.plans.outputs import stored_by_month
+from merchwatch.session import work_folder
 from merchwatch.sources.readers import read_inputs
 
 KEY = ["merchant_id", "month"]
 
 
-def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned merchant-by-month panel with context, as every job reads it."""
-    return panel_of(read_inputs(spark, data_dir), context=True).select(*PANEL_COLUMNS)
+def build_panel(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The cleaned merchant-by-month panel with context, stored by month in the
+    new folder ``folder`` (by default one under the session's work folder)."""
+    panel = panel_of(read_inputs(spark, data_dir), context=True).select(*PANEL_COLUMNS)
+    return stored_by_month(panel, folder or work_folder(spark, "panel"))
 
 
 def sales_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling features of sales, transactions, customers and ticket per row."""
-    panel = panel_of(read_inputs(spark, data_dir), context=True)
+    panel = panel_of(read_inputs(spark, data_dir), context=False)
     feats = add_window_features(panel, FULL)
     return feats.select(*KEY, "tenure", *window_feature_columns(FULL))
 
 
 def decline_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current run of declines (thresholds 0% and -5%) per metric and row."""
-    panel = panel_of(read_inputs(spark, data_dir), context=True)
+    panel = panel_of(read_inputs(spark, data_dir), context=False)
     feats = add_window_features(panel, FULL)
     return feats.select(*KEY, *streak_columns(FULL))
 
 
 def mix_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2023-2024 panel with customer-mix features."""
-    panel = panel_of(read_inputs(spark, data_dir), context=True, period=FORECAST_PERIOD)
+    panel = panel_of(read_inputs(spark, data_dir), context=False, period=FORECAST_PERIOD)
     return add_mix_features(panel)
 
 
@@ -58,7 +62,7 @@ def customer_mix_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dominant_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest age band of male and of female customers per panel row."""
-    panel = panel_of(read_inputs(spark, data_dir), context=True)
+    panel = panel_of(read_inputs(spark, data_dir), context=False)
     return panel.select(
         *KEY, dominant_age_band("male").alias("male_band"), dominant_age_band("female").alias("female_band")
     )
@@ -87,7 +91,7 @@ def forward_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-rows-ahead sales change, its base label and the escalated label."""
     from merchwatch.operators.scoring import forward_labels as add_labels
 
-    panel = panel_of(read_inputs(spark, data_dir), context=True, period=FORECAST_PERIOD)
+    panel = panel_of(read_inputs(spark, data_dir), context=False, period=FORECAST_PERIOD)
     feats = add_labels(add_window_features(panel, FULL))
     return feats.select(*KEY, "forward_change", "base_label", "label")
 

@@ -10,7 +10,9 @@ from merchwatch.functions.mix import NO_DATA, dominant_age_band
 from merchwatch.operators import commentary, reports
 from merchwatch.operators.windows import FULL, last_row, mix_columns, sales_window_features
 from merchwatch.plans.features import label_scored, rule_scored
+from merchwatch.plans.outputs import deliver, stored_by_month
 from merchwatch.plans.panel_queries import mix_panel
+from merchwatch.session import work_folder
 from merchwatch.sources.readers import read_inputs, read_table
 
 KEY = ["merchant_id", "month"]
@@ -45,10 +47,25 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest(spark, data_dir).select(*KEY, "score", "level")
 
 
-def rule_warning_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest month's card A warning report (score descending, then id)."""
-    rows = latest(spark, data_dir).select(*RULE_REPORT_COLUMNS)
-    return rows.orderBy(F.col("score").desc(), F.col("merchant_id").asc())
+def warning_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the latest month's card A warning report."""
+    return latest(spark, data_dir).select(*RULE_REPORT_COLUMNS)
+
+
+def rule_warning_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Deliver the latest month's card A warnings and return their rows.
+
+    ``folder`` (a new one under the session's work folder by default) receives
+    the scored panel by month, the report as CSV (highest score first) and the
+    month's summary figures, which are also printed.
+    """
+    folder = folder or work_folder(spark, "rule-warnings")
+    snap = reports.latest_snapshot(stored_by_month(scored(spark, data_dir), f"{folder}/panel"))
+    summary = reports.score_stats(snap)
+    rows = deliver(snap.select(*RULE_REPORT_COLUMNS), [F.col("score").desc(), F.col("merchant_id").asc()],
+                   folder, summary=summary)
+    spark.read.schema(summary.schema).parquet(f"{folder}/summary").show()
+    return rows
 
 
 def top_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     library headers; every field is read as text, then cast by name.
 
     ``NA`` and empty fields stay text here; the cleaning functions decide
-    what is missing.
+    what is missing.  Rows of a feed without delivery times count as delivered
+    when their file was last changed.
     """
     raw = (
         spark.read.option("header", True)
@@ -75,6 +76,9 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     for c in raw.columns:
         clean = c.lstrip("﻿").strip()
         cols.append(F.col(f"`{c}`").alias(renames.get(clean, clean)))
+    names = {renames.get(c.lstrip("\ufeff").strip(), c) for c in raw.columns}
+    if "received_at" in REQUIRED[table] and "received_at" not in names:
+        cols.append(F.col("_metadata.file_modification_time").alias("received_at"))
     return conform(raw.select(*cols), table)
 
 

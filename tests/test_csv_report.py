@@ -9,6 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from merchwatch.sources.csv_report import read_csv_report, write_csv_report
+from merchwatch.sources.readers import read_csv_table
 
 SCHEMA = "merchant_id string, score int, analysis string, share double"
 # Made-up report rows for the test.
@@ -24,8 +25,8 @@ ROWS = [
 def test_round_trip_with_bom_and_multiline_text(spark, scratch_dir):
     df = spark.createDataFrame(ROWS, SCHEMA)
     folder = os.path.join(scratch_dir, "report")
-    path = write_csv_report(df, folder, [F.col("score").desc(), F.col("merchant_id").asc()])
-    assert len(glob.glob(os.path.join(folder, "part-*.csv"))) == 1
+    write_csv_report(df, folder, [F.col("score").desc(), F.col("merchant_id").asc()])
+    [path] = glob.glob(os.path.join(folder, "part-*.csv"))
     with open(path, "rb") as fh:
         assert fh.read(3) == b"\xef\xbb\xbf"
     back = read_csv_report(spark, folder, df.schema).collect()
@@ -33,3 +34,13 @@ def test_round_trip_with_bom_and_multiline_text(spark, scratch_dir):
     got = {r.merchant_id: tuple(r) for r in back}
     for row in ROWS:
         assert got[row[0]] == row
+
+
+def test_feed_files_without_delivery_times_are_read(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "sales.csv")
+    with open(path, "w", encoding="utf-8-sig") as fh:  # a made-up feed file
+        fh.write("TA_YM,ENCODED_MCT,RC_M1_SAA\n202401,A000000001,2_10-25%\n202402,A000000001,\n")
+    rows = read_csv_table(spark, path, "monthly_sales").orderBy("month").collect()
+    assert [(r.merchant_id, r.month, r.sales_bucket) for r in rows] == [
+        ("A000000001", "202401", "2_10-25%"), ("A000000001", "202402", None)]
+    assert rows[0].received_at is not None and rows[0].received_at == rows[1].received_at

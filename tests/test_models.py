@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from merchwatch.operators import attributions
-from merchwatch.operators.model import BoostParams, fit_boosted
+from merchwatch.operators.model import BoostParams, early_stop, fit_boosted
 from merchwatch.operators.validation import add_months, backtest_periods, month_blocks, rolling_periods
 
 PARAMS = BoostParams(max_depth=3, learning_rate=0.3, min_rows_per_leaf=5, row_fraction=1.0,
@@ -47,6 +47,20 @@ def test_probabilities_sum_to_one_and_signal_is_found(booster, planted):
     assert booster.curve.count() >= 1
 
 
+def test_patience_counts_from_the_earliest_lowest_loss():
+    assert early_stop([3, 2, 1, 1, 2, 0], 3) == (6, 6)
+    assert early_stop([3, 2, 1, 1, 2, 2, 0], 3) == (3, 6)
+    assert early_stop([3, 2, 1], 3) == (3, 3)
+
+
+def test_patience_ends_a_fit_that_learns_nothing(planted):
+    noise = planted.withColumn("level", F.pmod(F.xxhash64("merchant_id"), F.lit(4)).cast("int"))
+    params = BoostParams(max_depth=3, learning_rate=0.5, min_rows_per_leaf=5, max_rounds=500, patience=5)
+    fitted = fit_boosted(noise.filter("merchant_id < 'm0300'"), ["a", "b"], "level", params,
+                         validation=noise.filter("merchant_id >= 'm0300'"))
+    assert fitted.curve.count() == fitted.rounds + 5 < 500
+
+
 def test_attributions_rebuild_the_predicted_probabilities(booster, planted):
     expl = attributions.feature_attributions(booster, planted, ["merchant_id"], top=2).collect()
     pred = {r.merchant_id: r for r in booster.predict(planted, ["merchant_id"]).collect()}
