@@ -4,8 +4,9 @@ A text is its words in lower case and an end; each word is spelt byte by byte an
 or no decisions, along a tree in which common bytes lie near the root. For every decision several predictors look up, in
 hashed tables, how it went before in the training words: after the last one, two or three bytes, and after the whole word
 so far. Their log odds are summed with weights from a set that is picked by how often the word so far has been seen. A
-last table corrects what the mixture has been wrong about. As no context reaches beyond a word, each distinct word is
-scored once.
+last table corrects what the mixture has been wrong about. These contexts end with the word, so each distinct word is
+spelt once. In a text, the spelling's probability is then refined by the words that came before: by how often the word has
+followed the one before it, in training texts and in this text so far, and by how often this text has used it.
 """
 
 import heapq
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchwatch.llm.stored import stored
-from merchwatch.llm.texts import bytes_of, extended_schema, mix
+from merchwatch.llm.texts import Texts, bytes_of, extended_schema, mix, slices
 
 #: Bytes of context of each predictor; the last one sees the whole word so far.
 ORDERS = (1, 2, 3, 99)
@@ -27,6 +28,11 @@ ORDERS = (1, 2, 3, 99)
 SLOTS, GATES, STEPS = 1 << 20, 12, 33
 #: Vocabulary bytes that are spelt at once, words that a task counts before it passes them on, text bytes in a block.
 SPELT, COUNTED, BLOCK_BYTES = 1 << 17, 500_000, 8 << 20
+#: How many words a text's own word counts must outweigh, how much more its own word pairs count than training pairs, and
+#: the factor and power of a word's count that tell how many pairs the spelling outweighs after it.
+OWN_WORDS, OWN_PAIRS, SPELLING = 1000, 5, (3, 0.75)
+#: Word pairs that a task counts before it passes them on.
+COUNTED_PAIRS = 4_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -187,6 +193,98 @@ def counted(batches, buckets: int):
     yield pa.RecordBatch.from_pylist(list(parts()), schema)
 
 
+def pairs_in(texts: Texts) -> np.ndarray:
+    """A hash of every token with the one before it. A text's end also stands before its first word."""
+    starts, ends, text = texts.words
+    token = np.zeros(len(starts) + len(texts), np.uint64)
+    token[np.arange(len(starts)) + text] = texts.hashes(starts, ends, lower=True)
+    return mix(np.concatenate((token[-1:], token[:-1])) * _FACTOR + token)
+
+
+def all_pairs_in(column: pa.Array) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *(pairs_in(texts) for _, texts in slices(column))])
+
+
+def pairs_by_bucket(pairs: np.ndarray, buckets: int):
+    """Cut sorted pairs into buckets of equal ranges: (bucket, slice, the pairs there in six bytes each, still in order)."""
+    width = -(-(1 << 64) // buckets)
+    shift = np.uint64(max(0, (width - 1).bit_length() - 48))
+    edges = np.searchsorted(pairs, np.array([b * width for b in range(buckets)], np.uint64))
+    for bucket, (a, b) in enumerate(zip(edges, [*edges[1:], len(pairs)], strict=True)):
+        if a < b:
+            short = (pairs[a:b] - np.uint64(bucket * width)) >> shift
+            yield bucket, slice(a, b), np.ascontiguousarray(short.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].T).tobytes()
+
+
+def pairs_from(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(data, np.uint8).reshape(6, -1).T
+    return wide.view("<u8").reshape(-1)
+
+
+def counted_pairs(batches, buckets: int):
+    """How often each word follows each other one in texts, for each bucket."""
+
+    def parts():
+        pairs, counts = np.unique(np.concatenate(held), return_counts=True)
+        found = [(b, short, counts[at].astype("<u4").tobytes()) for b, at, short in pairs_by_bucket(pairs, buckets)]
+        names = ("bucket", "pairs", "counts")
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], names)
+
+    held = []
+    for batch in batches:
+        for _, texts in slices(batch.column("text")):
+            held.append(pairs_in(texts))
+            if sum(map(len, held)) > COUNTED_PAIRS:
+                yield parts()
+                held.clear()
+    if held:
+        yield parts()
+
+
+def answer_pairs(asked: pa.Table, counted: pa.Table) -> pa.Table:
+    """The training counts of the pairs that blocks of texts ask for."""
+    pairs = np.concatenate([np.zeros(0, np.uint64), *(pairs_from(x.as_py()) for x in counted["pairs"])])
+    counts = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(x.as_py(), "<u4") for x in counted["counts"])])
+    order = np.argsort(pairs, kind="stable")
+    pairs, total = pairs[order], np.concatenate(([0], np.cumsum(counts[order], dtype=np.int64)))
+
+    def answer(short: np.ndarray) -> bytes:
+        return (total[np.searchsorted(pairs, short, "right")] - total[np.searchsorted(pairs, short)]).astype("<i8").tobytes()
+
+    answers = [answer(pairs_from(x.as_py())) for x in asked["asked"]]
+    return pa.table({"bucket": asked["bucket"], "block": asked["block"], "counts": pa.array(answers, pa.binary()), "scores": pa.nulls(len(asked), pa.binary())})
+
+
+def earlier(keys: np.ndarray) -> np.ndarray:
+    """How often each key has occurred before."""
+    order = np.argsort(keys, kind="stable")
+    new = np.concatenate(([True], keys[order][1:] != keys[order][:-1]))[: len(keys)]
+    place, out = np.arange(len(keys)), np.zeros(len(keys), np.int64)
+    out[order] = place - np.maximum.accumulate(np.where(new, place, 0))
+    return out
+
+
+def refined(spelt: np.ndarray, token: np.ndarray, size: np.ndarray, pairs: np.ndarray, followed: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """log10 of each token's probability after the tokens before it, for texts of the given sizes that lie in a row.
+
+    spelt: log10 of its probability by spelling; pairs: its hash with the token before; followed: that pair's count in
+    training texts; counts: each token's count there. What the words before leave open goes to the spelling, so that the
+    probabilities of all words add up to one.
+    """
+    text = np.repeat(np.arange(len(size)), size)
+    place = np.arange(len(token)) - np.repeat(np.cumsum(size) - size, size)
+    before = np.concatenate((token[-1:], token[:-1]))  # the last token of a text is an end
+    within = text * (int(token.max(initial=0)) + 1)
+    used, used_before = earlier(within + token), earlier(within + before)
+    own = earlier(pairs ^ mix(text.astype(np.uint64)))
+    open_ = SPELLING[0] * (counts[before] + 1.0) ** SPELLING[1]
+    known = followed + OWN_PAIRS * own + open_ * used / (place + OWN_WORDS)
+    with np.errstate(divide="ignore"):
+        either = np.logaddexp(np.log(known), np.log(open_ * OWN_WORDS / (place + OWN_WORDS)) + spelt * np.log(10))
+    return (either - np.log(counts[before] + OWN_PAIRS * used_before + open_)) / np.log(10)
+
+
 def vocabulary(table: pa.Table) -> pa.Table:
     """One row for a bucket, with all its words and their counts in all texts."""
     total = Counter()
@@ -262,7 +360,7 @@ def score_texts(docs: DataFrame, train, keep: list[str] = ("doc_id",), text_col:
     """Score whole texts with a model learnt from all those for which the condition train holds.
 
     Returns the columns in keep, n_tokens (words and the end), n_known (those in a training text), train_tokens (all of
-    them in training texts), base_score (log10 probability by smoothed word counts) and score (by the mixture). Null and
+    them in training texts), base_score (log10 probability by smoothed word counts) and score (by the model). Null and
     empty texts have only an end. Without training texts every decision starts out even. Rows are scored one by one, so
     ids may be null or repeat; an empty table gives an empty result; a kept column named as a result is replaced by it.
     """
@@ -279,13 +377,19 @@ def score_texts(docs: DataFrame, train, keep: list[str] = ("doc_id",), text_col:
     shared = docs.sparkSession.sparkContext.broadcast(model)  # of fixed size
 
     texts = docs.select(*(f"`{k}`" for k in keep), F.coalesce(text_col, F.lit("")).alias("__text__"))
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("__text__"), F.lit(blocks)))
+    spread = F.xxhash64(*(f"`{k}`" for k in keep), "__text__")  # copies of one text go to many blocks
+    texts = texts.withColumn("block", F.pmod(spread, F.lit(blocks)))
+    followers = rows.where("train").mapInArrow(lambda b: counted_pairs(b, buckets), "bucket int, pairs binary, counts binary")
 
     def ask(table: pa.Table) -> pa.Table:
         found = by_bucket({b""}.union(*(t.as_py().lower().split() for t in bytes_of(table["__text__"].combine_chunks()))), buckets)
         some = [i for i in range(buckets) if found[i]]
         return pa.table({"bucket": pa.array(some, pa.int32()), "block": pa.array([table["block"][0].as_py()] * len(some), pa.int64()), "asked": pa.array([packed(found[i]) for i in some], pa.binary())})
 
+    def ask_pairs(table: pa.Table) -> pa.Table:
+        found = list(pairs_by_bucket(np.unique(all_pairs_in(table["__text__"].combine_chunks())), buckets))
+        return pa.table({"bucket": pa.array([b for b, _, _ in found], pa.int32()), "block": pa.array([table["block"][0].as_py()] * len(found), pa.int64()), "asked": pa.array([x for _, _, x in found], pa.binary())})
+
     def answer(asked: pa.Table, words: pa.Table) -> pa.Table:
         found, counts = words["words"][0].as_py().split(b" "), np.frombuffer(words["counts"][0].as_py(), np.int64)
         at, scores = {w: i for i, w in enumerate(found)}, shared.value.score(found)
@@ -295,17 +399,28 @@ def score_texts(docs: DataFrame, train, keep: list[str] = ("doc_id",), text_col:
     def total(table: pa.Table, answers: pa.Table) -> pa.Table:
         split = [t.as_py().lower().split() + [b""] for t in bytes_of(table["__text__"].combine_chunks())]
         found = by_bucket(set().union(*split), buckets)
-        order = sorted(range(len(answers)), key=answers["bucket"].to_pylist().__getitem__)
-        counts, scores = (np.concatenate([np.zeros(0, t), *(np.frombuffer(answers[c][i].as_py(), t) for i in order)]) for c, t in (("counts", np.int64), ("scores", np.float32)))
+        answers = sorted(answers.to_pylist(), key=lambda r: r["bucket"])
+        joined = lambda name, kind, of_pairs: np.concatenate([np.zeros(0, kind), *(np.frombuffer(r[name], kind) for r in answers if (r["scores"] is None) == of_pairs)])
+        counts, scores, followed = joined("counts", np.int64, False), joined("scores", np.float32, False), joined("counts", np.int64, True)
         at = {w: i for i, w in enumerate(w for words in found for w in words)}
-        base = np.log10((counts + 1) / (tokens + known + 1))
-        rows = [(len(x), int((counts[x] > 0).sum()), tokens, float(base[x].sum()), float(scores[x].sum(dtype=float))) for x in ([at[w] for w in words] for words in split)]
-        new = dict(zip(("n_tokens", "n_known", "train_tokens", "base_score", "score"), zip(*rows, strict=True), strict=True)) if rows else {k: [] for k in ("n_tokens", "n_known", "train_tokens", "base_score", "score")}
-        new = {k: pa.array(v, pa.float64() if "score" in k else pa.int64()) for k, v in new.items()}
+        size = np.array([len(words) for words in split], np.int64)
+        token = np.fromiter((at[w] for words in split for w in words), np.int64, int(size.sum()))
+        pairs = all_pairs_in(table["__text__"].combine_chunks())
+        score = refined(scores[token].astype(float), token, size, pairs, followed[np.unique(pairs, return_inverse=True)[1]], counts)
+        sums = lambda x: np.add.reduceat(x, np.cumsum(size) - size) if len(size) else x
+        new = {
+            "n_tokens": pa.array(size),
+            "n_known": pa.array(sums((counts[token] > 0).astype(np.int64))),
+            "train_tokens": pa.array(np.full(len(size), tokens, np.int64)),
+            "base_score": pa.array(sums(np.log10((counts[token] + 1) / (tokens + known + 1)))),
+            "score": pa.array(sums(score)),
+        }
         return pa.table({k: table[k] for k in keep if k not in new} | new)
 
     by_block = texts.groupBy("block")
     asked = by_block.applyInArrow(ask, "bucket int, block long, asked binary")
     answers = asked.groupBy("bucket").cogroup(words.groupBy("bucket")).applyInArrow(answer, "bucket int, block long, counts binary, scores binary")
+    asked_pairs = by_block.applyInArrow(ask_pairs, "bucket int, block long, asked binary")
+    answers = answers.unionByName(asked_pairs.groupBy("bucket").cogroup(followers.groupBy("bucket")).applyInArrow(answer_pairs, "bucket int, block long, counts binary, scores binary"))
     schema = extended_schema(docs, keep, "n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return by_block.cogroup(answers.groupBy("block")).applyInArrow(total, schema)

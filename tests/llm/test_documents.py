@@ -154,6 +154,24 @@ def test_language_scores(docs, texts):
     assert sum(r.score for r in prose) > -2.41 * sum(len((texts[r.doc_id] or "").encode()) for r in prose) / 2  # half of an even guess
 
 
+def test_words_before_refine_the_spelling():
+    """After any words, the probabilities of all next words add up to one, and pairs met before gain."""
+    train = [[0, 1, 2, 3], [0, 1, 0, 1, 3], [2, 3], [3]]  # 3 is the end
+    pairs, counts = Counter(p for t in train for p in zip([3, *t], t)), np.bincount(sum(train, []), minlength=4)
+    spelt = np.log10([0.4, 0.3, 0.2, 0.1])
+    for history in ([], [0], [2, 1, 2], [0, 1, 0, 1, 0]):
+        tails = [np.array([*history, x]) for x in range(4)]
+        # The last token of each text must be an end, so one follows.
+        tokens = np.concatenate([[*t, 3] for t in tails])
+        keys = np.array([(b, x) for t in tails for b, x in zip([3, *t], [*t, 3])])
+        followed = np.array([pairs[tuple(k)] for k in keys.tolist()])
+        score = context_mixing.refined(spelt[tokens], tokens, np.full(4, len(history) + 2), (keys @ [4, 1]).astype(np.uint64), followed, counts)
+        following = 10 ** score.reshape(4, -1)[:, -2]
+        assert following.sum() == pytest.approx(1)
+        if history == [0]:
+            assert following[1] > 0.3
+
+
 def test_line_field_tells_noise_from_prose_in_held_out_rows(spark, texts):
     noise = lambda i: "\n".join(f"{w}*** {w}%%% {w}###" for w in words(texts[i])[:20])
     rows = [(2 * i, texts[i]) for i in range(1, 61)] + [(2 * i + 1, noise(i)) for i in range(1, 61)]
