@@ -205,21 +205,29 @@ def all_pairs_in(column: pa.Array) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *(pairs_in(texts) for _, texts in slices(column))])
 
 
+def planes(x: np.ndarray, width: int) -> bytes:
+    """Whole numbers of so many bytes, all their first bytes first, which compresses well if they are small or in order."""
+    return x.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def from_planes(data: bytes, width: int) -> np.ndarray:
+    wide = np.zeros((len(data) // width, 8), np.uint8)
+    wide[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return wide.view("<i8").reshape(-1)
+
+
 def pairs_by_bucket(pairs: np.ndarray, buckets: int):
-    """Cut sorted pairs into buckets of equal ranges: (bucket, slice, the pairs there in six bytes each, still in order)."""
+    """Cut sorted pairs into buckets of equal ranges: (bucket, slice, the pairs there in four bytes each, still in order).
+
+    A bucket holds a few million pairs at any size of the table, so under one in a thousand unseen pairs looks like another.
+    """
     width = -(-(1 << 64) // buckets)
-    shift = np.uint64(max(0, (width - 1).bit_length() - 48))
+    shift = np.uint64(max(0, (width - 1).bit_length() - 32))
     edges = np.searchsorted(pairs, np.array([b * width for b in range(buckets)], np.uint64))
     for bucket, (a, b) in enumerate(zip(edges, [*edges[1:], len(pairs)], strict=True)):
         if a < b:
             short = (pairs[a:b] - np.uint64(bucket * width)) >> shift
-            yield bucket, slice(a, b), np.ascontiguousarray(short.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].T).tobytes()
-
-
-def pairs_from(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // 6, 8), np.uint8)
-    wide[:, :6] = np.frombuffer(data, np.uint8).reshape(6, -1).T
-    return wide.view("<u8").reshape(-1)
+            yield bucket, slice(a, b), planes(short, 4)
 
 
 def counted_pairs(batches, buckets: int):
@@ -227,7 +235,7 @@ def counted_pairs(batches, buckets: int):
 
     def parts():
         pairs, counts = np.unique(np.concatenate(held), return_counts=True)
-        found = [(b, short, counts[at].astype("<u4").tobytes()) for b, at, short in pairs_by_bucket(pairs, buckets)]
+        found = [(b, short, planes(counts[at], 8)) for b, at, short in pairs_by_bucket(pairs, buckets)]
         names = ("bucket", "pairs", "counts")
         return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], names)
 
@@ -244,15 +252,15 @@ def counted_pairs(batches, buckets: int):
 
 def answer_pairs(asked: pa.Table, counted: pa.Table) -> pa.Table:
     """The training counts of the pairs that blocks of texts ask for."""
-    pairs = np.concatenate([np.zeros(0, np.uint64), *(pairs_from(x.as_py()) for x in counted["pairs"])])
-    counts = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(x.as_py(), "<u4") for x in counted["counts"])])
+    pairs = np.concatenate([np.zeros(0, np.int64), *(from_planes(x.as_py(), 4) for x in counted["pairs"])])
+    counts = np.concatenate([np.zeros(0, np.int64), *(from_planes(x.as_py(), 8) for x in counted["counts"])])
     order = np.argsort(pairs, kind="stable")
-    pairs, total = pairs[order], np.concatenate(([0], np.cumsum(counts[order], dtype=np.int64)))
+    pairs, total = pairs[order], np.concatenate(([0], np.cumsum(counts[order])))
 
     def answer(short: np.ndarray) -> bytes:
-        return (total[np.searchsorted(pairs, short, "right")] - total[np.searchsorted(pairs, short)]).astype("<i8").tobytes()
+        return planes(total[np.searchsorted(pairs, short, "right")] - total[np.searchsorted(pairs, short)], 8)
 
-    answers = [answer(pairs_from(x.as_py())) for x in asked["asked"]]
+    answers = [answer(from_planes(x.as_py(), 4)) for x in asked["asked"]]
     return pa.table({"bucket": asked["bucket"], "block": asked["block"], "counts": pa.array(answers, pa.binary()), "scores": pa.nulls(len(asked), pa.binary())})
 
 
@@ -400,8 +408,9 @@ def score_texts(docs: DataFrame, train, keep: list[str] = ("doc_id",), text_col:
         split = [t.as_py().lower().split() + [b""] for t in bytes_of(table["__text__"].combine_chunks())]
         found = by_bucket(set().union(*split), buckets)
         answers = sorted(answers.to_pylist(), key=lambda r: r["bucket"])
-        joined = lambda name, kind, of_pairs: np.concatenate([np.zeros(0, kind), *(np.frombuffer(r[name], kind) for r in answers if (r["scores"] is None) == of_pairs)])
-        counts, scores, followed = joined("counts", np.int64, False), joined("scores", np.float32, False), joined("counts", np.int64, True)
+        of_words, of_pairs = ([r for r in answers if (r["scores"] is None) == x] for x in (False, True))
+        counts, scores = (np.concatenate([np.frombuffer(r[name], kind) for r in of_words]) for name, kind in (("counts", np.int64), ("scores", np.float32)))
+        followed = np.concatenate([from_planes(r["counts"], 8) for r in of_pairs])
         at = {w: i for i, w in enumerate(w for words in found for w in words)}
         size = np.array([len(words) for words in split], np.int64)
         token = np.fromiter((at[w] for words in split for w in words), np.int64, int(size.sum()))
