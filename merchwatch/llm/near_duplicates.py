@@ -122,12 +122,20 @@ def compare_nodes(batches, words: int, percent: int):
     release()
 
 
-def nodes_of(sets: DataFrame, trees: int, levels: int, node: int) -> DataFrame:
-    """The nodes (node, id) in which sets meet, each with 2 to about node members; no two nodes with the same members.
+def distinct_nodes(rows: DataFrame) -> DataFrame:
+    """Of the nodes (id, node) those with two members or more, and one of those with the same members."""
+    members = rows.groupBy("node").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("y"))
+    once = members.where("n > 1").groupBy("n", "x", "y").agg(F.min("node").alias("node"))
+    return rows.join(once.select("node"), "node")
+
+
+def nodes_of(sets: DataFrame, trees: int, levels: int, node: int) -> tuple[DataFrame, DataFrame]:
+    """The nodes (node, id) in which sets meet, each with 2 to about node members, and the large nodes before their division.
 
     In every tree a set goes to the node of its first minwise token. Members of a node that is too large go on to the
     node of their next token. What is still large after the last level is mostly one group of near copies: it is dealt
-    out to parts, which all hold the same few members, so that links to those hold the parts together.
+    out to parts, which all hold the same few members, so that links to those hold the parts together. Where they
+    don't, remaining_nodes() has the comparisons that are left.
     """
     chosen = lambda tree, level: F.col("tokens")[F.lit(tree * levels + level)]
     path = lambda tree: F.array(*(F.xxhash64(F.lit(tree), *(chosen(tree, i) for i in range(level + 1))) for level in range(levels)))
@@ -138,11 +146,27 @@ def nodes_of(sets: DataFrame, trees: int, levels: int, node: int) -> DataFrame:
     parts = F.ceil(F.col("n") / node)
     luck = F.pmod(F.xxhash64("id", "node"), F.lit(1 << 40))
     part = F.when(F.col("n").isNull(), F.array(F.lit(0).cast("long"))).when(luck * F.col("n") < F.lit(PIVOTS * (1 << 40)), F.sequence(F.lit(1).cast("long"), parts)).otherwise(F.array(luck % parts + 1))
+    undivided = distinct_nodes(rows.join(large().select("node"), "node", "left_semi").select("id", "node"))
     rows = rows.join(large(), "node", "left").select("id", "node", F.explode(part).alias("part"))
     rows = stored(rows.select("id", F.when(F.col("part") == 0, F.col("node")).otherwise(F.xxhash64("node", "part")).alias("node")), "nodes")
-    members = rows.groupBy("node").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("y"))
-    once = members.where("n > 1").groupBy("n", "x", "y").agg(F.min("node").alias("node"))
-    return rows.join(once.select("node"), "node")
+    return distinct_nodes(rows), undivided
+
+
+def remaining_nodes(large: DataFrame, groups: DataFrame, block: int) -> DataFrame:
+    """Nodes (node, id) of two blocks each, in which members of large nodes meet that could still join two groups.
+
+    groups has id and component_id of the sets linked so far. Members of a node's largest group needn't meet each other;
+    every other member meets all members of the node, block by block.
+    """
+    member = stored(large.join(groups, "id", "left").select("node", "id", F.coalesce("component_id", "id").alias("component")), "members")
+    size = member.groupBy("node", "component").agg(F.count("*").alias("n"))
+    size = size.groupBy("node").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n")).where("n > most")
+    size = size.select("node", "main", F.ceil((F.col("n") - F.col("most")) / block).alias("others"), F.ceil(F.col("most") / block).alias("mains"))
+    luck, other = F.pmod(F.xxhash64("id", "node"), F.lit(1 << 40)), F.col("component") != F.col("main")
+    own = F.when(other, luck % F.col("others")).otherwise(F.col("others") + luck % F.col("mains"))
+    last = F.col("others") - 1 + F.when(other, F.col("mains")).otherwise(0)
+    met = member.join(size, "node").select("id", "node", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("with")).where("own <> with")
+    return met.select("id", F.xxhash64("node", F.least("own", "with"), F.greatest("own", "with")).alias("node"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75, trees: int = TREES, levels: int = LEVELS, node: int = NODE) -> DataFrame:
@@ -151,6 +175,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Documents with equal sets count as one in the search. In each of several independent trees, a document follows the
     path of its minwise tokens to a node, and the few members of a node are compared on their full sets. A pair at
     similarity s meets at the first level of one of t trees with probability 1 - (1 - s) ** t; more trees find more.
+    Members of a node that stays large are compared in parts first, and then with all members of the node unless
+    they have joined its largest group.
 
     Returns one row for each row of docs: id_col (a long), n_shingles, component_id (the smallest id that links reach)
     and kept (id_col = component_id). Texts that are null or have no words have no shingles and link with nothing. A row
@@ -167,9 +193,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     rows = stored(table.mapInArrow(sketched, "id long, n_shingles long, digest binary, tokens array<long>"), "sketches")
     sets = stored(rows.where("id is not null and digest is not null").groupBy("n_shingles", "digest").agg(F.min("id").alias("id"), F.any_value("tokens").alias("tokens")), "sets")
-    met = nodes_of(sets, trees, levels, node)
-    found = met.join(table, "id").select("node", "id", "text").repartition("node").sortWithinPartitions("node")
-    links = found.mapInArrow(lambda batches: compare_nodes(batches, words, percent), "a long, b long")
+
+    def compared(met: DataFrame) -> DataFrame:
+        found = met.join(table, "id").select("node", "id", "text").repartition("node").sortWithinPartitions("node")
+        return found.mapInArrow(lambda batches: compare_nodes(batches, words, percent), "a long, b long")
+
+    met, large = nodes_of(sets, trees, levels, node)
+    groups = stored(components(compared(met)), "groups")
+    links = compared(remaining_nodes(large, groups, node)).unionByName(groups.select(F.col("id").alias("a"), F.col("component_id").alias("b")))
     same_id = rows.join(sets.select("n_shingles", "digest", F.col("id").alias("first")), ["n_shingles", "digest"])
     links = links.unionByName(same_id.select(F.col("id").alias("a"), F.col("first").alias("b")))
     found = components(links).withColumnRenamed("id", "linked")

@@ -126,6 +126,19 @@ def test_near_duplicates_match_all_pairs(docs, texts):
         assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
+def test_copies_that_resemble_only_their_original_are_found(spark):
+    """Each copy has edits of its own, so that it's near the original but not near other copies."""
+    rng = random.Random(3)
+    original, rows = [f"w{i}" for i in range(500)], []
+    for i in range(400):
+        copy = list(original)
+        for k in range(11):
+            copy[20 + 45 * k + rng.randrange(30)] = f"edit{i}x{k}"
+        rows.append((i + 2, " ".join(copy)))
+    table = spark.createDataFrame([(1, " ".join(original)), *rows], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicates(table, node=32).collect()} == {1}
+
+
 @pytest.mark.parametrize("block_bytes", [1000, 1 << 23])
 def test_repeated_bytes_match_all_windows(docs, texts, block_bytes):
     seen, want = set(), {}
