@@ -4,7 +4,8 @@ The strings of window bytes that begin at each place of a text are its suffixes,
 most-significant-digit radix sort leaves equal strings next to each other. The first digit deals them out over the
 cluster: it is the least gram of the string, by hash, and its place there, so equal strings go together, and neighbouring
 strings of a text mostly share it and travel as one run of text. Runs whose gram stands in one document only are alone in
-their group and drop out at once. The next passes order the rest by eight bytes at a time, and drop strings as soon as
+their group and drop out at once. A block sends each string once, from the first place where it has it, and finds the
+other places itself; strings with a very common gram are dealt out by all of their bytes. The next passes order the rest by eight bytes at a time, and drop strings as soon as
 they are alone.
 """
 
@@ -14,11 +15,13 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchwatch.llm.texts import Texts, extended_schema, mix, slices
+from merchwatch.llm.texts import Texts, extended_schema, mix, repeated, slices
 
 GRAM = 20
 #: Text bytes in a block, which one task holds at a time.
 BLOCK_BYTES = 8 << 20
+#: Runs with one gram that go to one task.
+MOST_RUNS = 1 << 16
 _LAST = np.iinfo(np.int64).max
 _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD1342543DE82EF95, 0xC2B2AE3D27D4EB4F)]
 
@@ -103,55 +106,99 @@ def block_texts(table: pa.Table):
     return table, parts
 
 
+def spread(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of count strings from each first place on, and the number of the run that each belongs to."""
+    run = np.repeat(np.arange(len(first)), count)
+    return first[run] + np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count), run
+
+
+def string_hashes(eight: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
+    """A 64-bit hash of the window bytes from each place on."""
+    out = np.zeros(len(at), np.uint64)
+    for digit in [*range(0, window - 8, 8), window - 8]:
+        out = (out ^ eight[at + digit]) * _FACTORS[0]
+        out ^= out >> np.uint64(32)
+    return mix(out)
+
+
+class Block:
+    """A block's texts joined, in the order of id and text, and its strings, each at the first place that has it.
+
+    runs: row, start and end of each run of such strings, and the gram's key and place. again and origin: where strings
+    come again, and their first places.
+    """
+
+    def __init__(self, table: pa.Table, window: int):
+        self.table, self.parts = block_texts(table)
+        self.ids = self.table["__id__"].to_numpy()
+        self.data = np.concatenate([texts.data for _, texts in self.parts])
+        self.offsets = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(texts.offsets) for _, texts in self.parts]))))
+        found = []
+        for row, texts in self.parts:
+            base = self.offsets[row]
+            text, first, last, key, gram = runs(texts, window)
+            found.append((text + row, first + base, last + base, key, gram + base))
+        row, first, last, key, gram = (np.concatenate(x) for x in zip(*found, strict=True))
+        common = repeated(key)  # a string can only come again with its gram
+        some = np.flatnonzero(common)
+        at, run = spread(first[some], last[some] - first[some] - window + 1)
+        digest = string_hashes(eight_bytes(self.data), at, window)
+        order = np.argsort(digest, kind="stable")
+        new = np.ones(len(at), bool)
+        new[1:] = digest[order][1:] != digest[order][:-1]
+        self.again, self.origin = at[order[~new]], at[order[new]][np.cumsum(new) - 1][~new]
+        once = np.sort(order[new])
+        at, run = at[once], some[run[once]]
+        edge = np.ones(len(at), bool)
+        edge[1:] = (run[1:] != run[:-1]) | (at[1:] != at[:-1] + 1)
+        edge = np.flatnonzero(edge)
+        end = at[np.append(edge[1:], len(at)) - 1] + window if len(at) else at
+        of = np.concatenate((np.flatnonzero(~common), run[edge]))
+        self.runs = row[of], np.concatenate((first[~common], at[edge])), np.concatenate((last[~common], end)), key[of], gram[of]
+
+
 def block_keys(table: pa.Table, window: int, buckets: int) -> pa.Table:
-    """For each bucket the block's gram keys, and which of them stand in two of its documents."""
-    table, parts = block_texts(table)
-    ids, found = table["__id__"].to_numpy(), []
-    for first, texts in parts:
-        text, _, _, key, _ = runs(texts, window)
-        found.append((key, ids[text + first]))
-    keys, docs = (np.concatenate([np.zeros(0, t), *x]) for t, x in zip((np.uint64, np.int64), zip(*found, strict=True), strict=True))
-    order = np.argsort(keys, kind="stable")
-    keys, docs = keys[order], docs[order]
-    edge = np.flatnonzero(np.diff(keys, prepend=~keys[:1])) if len(keys) else np.zeros(0, np.int64)
-    several = np.minimum.reduceat(docs, edge) != np.maximum.reduceat(docs, edge) if len(edge) else np.zeros(0, bool)
-    keys = keys[edge]
-    rows = [(bucket, short(keys[at]), several[at].tobytes()) for bucket, at in dealt(keys, buckets)]
+    """For each bucket the block's gram keys, and the logarithm of how many runs have them."""
+    keys, count = np.unique(Block(table, window).runs[3], return_counts=True)
+    count = np.ceil(np.log2(count)).astype(np.uint8)
+    rows = [(bucket, short(keys[at]), count[at].tobytes()) for bucket, at in dealt(keys, buckets)]
     block = int(table["block"][0].as_py())
-    return pa.table({"bucket": pa.array([r[0] for r in rows], pa.int32()), "block": pa.array([block] * len(rows), pa.int64()), "keys": pa.array([r[1] for r in rows], pa.binary()), "several": pa.array([r[2] for r in rows], pa.binary())})
+    return pa.table({"bucket": pa.array([r[0] for r in rows], pa.int32()), "block": pa.array([block] * len(rows), pa.int64()), "keys": pa.array([r[1] for r in rows], pa.binary()), "counts": pa.array([r[2] for r in rows], pa.binary())})
 
 
-def shared_keys(table: pa.Table) -> pa.Table:
-    """Of a bucket's keys those that stand in two documents, for each block that has them."""
+def shared_keys(table: pa.Table, most: int) -> pa.Table:
+    """Of a bucket's keys those that stand in two blocks, for each block that has them, and which of them have over most runs."""
     parts = [long(x) for x in table["keys"].to_pylist()]
-    keys, several = np.concatenate(parts), np.concatenate([np.frombuffer(x, bool) for x in table["several"].to_pylist()])
+    keys, runs_ = np.concatenate(parts), np.exp2(np.concatenate([np.frombuffer(x, np.uint8) for x in table["counts"].to_pylist()]))
     _, at, count = np.unique(keys, return_inverse=True, return_counts=True)
-    shared = (count > 1)[at] | (np.bincount(at, several) > 0)[at]
+    shared, hot = (count > 1)[at], (np.bincount(at, runs_) > most)[at]
     edges = np.cumsum([0, *map(len, parts)])
-    found = [short(keys[a:b][shared[a:b]]) for a, b in zip(edges, edges[1:])]
-    return pa.table({"block": table["block"], "shared": pa.array(found, pa.binary())})
+    found = [[short(keys[a:b][has[a:b]]) for a, b in zip(edges, edges[1:])] for has in (shared, shared & hot)]
+    return pa.table({"block": table["block"], "shared": pa.array(found[0], pa.binary()), "hot": pa.array(found[1], pa.binary())})
 
 
 RUN_COLUMNS = {"docs": np.int64, "rows": np.uint32, "starts": np.uint32, "places": np.uint8, "sizes": np.uint8, "bytes": np.uint8}
 
 
 def shared_runs(table: pa.Table, shared: pa.Table, window: int, buckets: int) -> pa.Table:
-    """A block's runs whose gram stands in two documents, for each bucket."""
+    """A block's runs whose gram stands in two blocks, for each bucket; of a very common gram, each string by itself."""
     out = {"bucket": [], "block": []} | {k: [] for k in RUN_COLUMNS}
-    known = np.sort(long(b"".join(shared["shared"].to_pylist())))
+    known, hot = (long(b"".join(shared[k].to_pylist())) for k in ("shared", "hot"))
     if len(table) and len(known):
-        table, parts = block_texts(table)
-        ids, block = table["__id__"].to_numpy(), table["block"][0].as_py()
-        for row, texts in parts:
-            text, first, last, key, gram = runs(texts, window)
-            low = key & np.uint64((1 << 48) - 1)
-            has = known[np.minimum(np.searchsorted(known, low), len(known) - 1)] == low
-            text, first, last, key, gram = (x[has] for x in (text, first, last, key, gram))
-            for bucket, at in dealt(key, buckets):
-                size = last[at] - first[at]
-                new = (ids[text[at] + row], text[at] + row, first[at] - texts.offsets[text[at]], gram[at] - first[at], size, gathered(texts.data, first[at], size))
-                for name, value in zip(out, (bucket, block, *(x.astype(t).tobytes() for x, t in zip(new, RUN_COLUMNS.values(), strict=True))), strict=True):
-                    out[name].append(zstandard.compress(value, 1) if name == "bytes" else value)
+        block = Block(table, window)
+        number, low = table["block"][0].as_py(), block.runs[3] & np.uint64((1 << 48) - 1)
+        has, many = np.isin(low, known), np.isin(low, hot)
+        row, first, last, key, gram = (x[has & ~many] for x in block.runs)
+        if many.any():
+            rows, firsts, lasts, _, grams = (x[many] for x in block.runs)
+            at, run = spread(firsts, lasts - firsts - window + 1)
+            more = rows[run], at, at + window, string_hashes(eight_bytes(block.data), at, window), grams[run]
+            row, first, last, key, gram = (np.concatenate(x) for x in zip((row, first, last, key, gram), more, strict=True))
+        for bucket, at in dealt(key, buckets):
+            size = last[at] - first[at]
+            new = (block.ids[row[at]], row[at], first[at] - block.offsets[row[at]], gram[at] - first[at], size, gathered(block.data, first[at], size))
+            for name, value in zip(out, (bucket, number, *(x.astype(t).tobytes() for x, t in zip(new, RUN_COLUMNS.values(), strict=True))), strict=True):
+                out[name].append(zstandard.compress(value, 1) if name == "bytes" else value)
     return pa.table({k: pa.array(v, {"bucket": pa.int32(), "block": pa.int64()}.get(k, pa.binary())) for k, v in out.items()})
 
 
@@ -180,7 +227,7 @@ def repeated_strings(eight: np.ndarray, at: np.ndarray, keys: np.ndarray, docs:
 
 
 def repeated_spans(table: pa.Table, window: int) -> pa.Table:
-    """The spans that a bucket's groups find repeated: rows and places in their blocks."""
+    """The strings that a bucket's groups find repeated: rows in their blocks, and from where to where such strings begin."""
     blocks = table["block"].to_numpy()
     parts = {k: [np.frombuffer(zstandard.decompress(x) if k == "bytes" else x, t) for x in table[k].to_pylist()] for k, t in RUN_COLUMNS.items()}
     block = np.repeat(np.arange(len(blocks)), [len(x) for x in parts["docs"]])
@@ -220,10 +267,10 @@ def repeated_spans(table: pa.Table, window: int) -> pa.Table:
     covered = np.flatnonzero(covered)
     owner = np.concatenate((covered, run))
     begin = np.concatenate((starts[covered], starts[run] + step))
-    end = np.concatenate((starts[covered] + sizes[covered], starts[run] + step + window))
+    end = np.concatenate((starts[covered] + sizes[covered] - window + 1, starts[run] + step + 1))
     order = np.lexsort((begin, rows[owner], block[owner]))
     owner, begin, end = owner[order], begin[order], end[order]
-    apart = np.ones(len(owner), bool)  # neighbouring strings make one span
+    apart = np.ones(len(owner), bool)  # neighbouring places make one span
     apart[1:] = (rows[owner][1:] != rows[owner][:-1]) | (block[owner][1:] != block[owner][:-1]) | (begin[1:] > end[:-1])
     edge = np.flatnonzero(apart)
     spans = np.stack((rows[owner[edge]], begin[edge], np.maximum.reduceat(end, edge) if len(edge) else end), 1)
@@ -242,23 +289,25 @@ def hashes_by_part(texts: Texts) -> np.ndarray:
     return np.concatenate(out)
 
 
-def without_spans(table: pa.Table, spans: pa.Table, keep: list[str]):
-    """A block's rows with their texts' bytes outside the spans."""
+def without_spans(table: pa.Table, spans: pa.Table, keep: list[str], window: int):
+    """A block's rows with their texts' bytes outside repeated strings; spans: where those begin that other blocks have too."""
     if not len(table):
         return None
-    table, parts = block_texts(table)
+    block = Block(table, window)
+    table, n, offsets = block.table, len(block.data), block.offsets
     found = np.frombuffer(b"".join(spans["spans"].to_pylist()), np.int64).reshape(-1, 3)
-    found = found[np.argsort(found[:, 0], kind="stable")]
+    base = offsets[found[:, 0]]
+    begins = np.cumsum(np.bincount(base + found[:, 1], minlength=n + 1) - np.bincount(base + found[:, 2], minlength=n + 1))[:n] > 0
+    doc = lambda at: block.ids[np.searchsorted(offsets, at, "right") - 1]
+    begins[block.again] = begins[block.origin] | (doc(block.again) > doc(block.origin))
+    total = np.concatenate((np.zeros(window, np.int64), np.cumsum(begins)))
+    all_gone = total[window:] > total[:n]
     out = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept_bytes": []}
-    for row, texts in parts:
-        a, b = np.searchsorted(found[:, 0], [row, row + len(texts)])
-        base = texts.offsets[found[a:b, 0] - row]
-        n = len(texts.data)
-        edges = np.bincount(base + found[a:b, 1], minlength=n + 1) - np.bincount(base + found[a:b, 2], minlength=n + 1)
-        gone = np.cumsum(edges)[:n] > 0
+    for row, texts in block.parts:
+        gone = all_gone[offsets[row] : offsets[row] + len(texts.data)]
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
-        heads = texts.offsets[:-1][texts.offsets[:-1] < n]
+        heads = texts.offsets[:-1][texts.offsets[:-1] < len(gone)]
         begins[heads] = gone[heads]
         removed = texts.per_text(gone)
         left, size = texts.data[~gone].tobytes(), np.diff(texts.offsets) - removed
@@ -271,7 +320,7 @@ def without_spans(table: pa.Table, spans: pa.Table, keep: list[str]):
     return pa.table({k: table[k] for k in keep if k not in new} | new)
 
 
-def remove_repeated_bytes(docs: DataFrame, keep: list[str] = ("doc_id",), id_col: str = "doc_id", text_col: str = "text", window: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, keep: list[str] = ("doc_id",), id_col: str = "doc_id", text_col: str = "text", window: int = 50, block_bytes: int = BLOCK_BYTES, most_runs: int = MOST_RUNS) -> DataFrame:
     """Remove every byte covered by a string of window bytes that also begins in a document with a smaller id.
 
     Strings lie within one text's UTF-8 bytes and are judged on the input, not on what is left. Returns the columns in
@@ -289,15 +338,15 @@ def remove_repeated_bytes(docs: DataFrame, keep: list[str] = ("doc_id",), id_col
         F.coalesce(text_col, F.lit("")).alias("__text__"),
     ).withColumn("block", F.pmod(F.xxhash64("__id__", "__text__"), F.lit(blocks)))
     by_block = rows.groupBy("block")
-    keys = by_block.applyInArrow(lambda t: block_keys(t, window, buckets), "bucket int, block long, keys binary, several binary")
-    shared = keys.groupBy("bucket").applyInArrow(shared_keys, "block long, shared binary")
+    keys = by_block.applyInArrow(lambda t: block_keys(t, window, buckets), "bucket int, block long, keys binary, counts binary")
+    shared = keys.groupBy("bucket").applyInArrow(lambda t: shared_keys(t, most_runs), "block long, shared binary, hot binary")
     found = by_block.cogroup(shared.groupBy("block")).applyInArrow(
         lambda t, s: shared_runs(t, s, window, buckets), "bucket int, block long, " + ", ".join(f"{k} binary" for k in RUN_COLUMNS)
     )
     spans = found.groupBy("bucket").applyInArrow(lambda t: repeated_spans(t, window), "block long, spans binary")
     schema = extended_schema(docs, keep, "n_bytes long, n_removed long, n_spans long, kept_bytes binary")
     empty = pa.table({"n": pa.array([], pa.int64())})
-    return by_block.cogroup(spans.groupBy("block")).applyInArrow(lambda t, s: without_spans(t, s, keep) or empty, schema)
+    return by_block.cogroup(spans.groupBy("block")).applyInArrow(lambda t, s: without_spans(t, s, keep, window) or empty, schema)
 
 
 def whole_characters(kept_bytes: str) -> Column:

@@ -11,6 +11,8 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,6 +156,37 @@ def test_repeated_bytes_match_all_windows(docs, texts, block_bytes):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_bytes)) for r in rows} == want
 
 
+def sent_and_left(texts: dict, blocks: int, most: int) -> tuple[int, dict]:
+    """Run the steps of the removal on tables in memory: the most bytes of strings that one task gets, and what is left."""
+    tables = [pa.table({"__id__": ids, "__text__": [texts[i] for i in ids], "block": [b] * len(ids)}) for b in range(blocks) if (ids := [i for i in texts if i % blocks == b])]
+    by = lambda table, key: [table.filter(pc.equal(table[key], k)) for k in table[key].unique()]
+    keys = pa.concat_tables([repeated_bytes.block_keys(t, 50, 4) for t in tables])
+    shared = pa.concat_tables([repeated_bytes.shared_keys(t, most) for t in by(keys, "bucket")])
+    own = lambda table, t: table.filter(pc.equal(table["block"], t["block"][0]))
+    runs = by(pa.concat_tables([repeated_bytes.shared_runs(t, own(shared, t), 50, 4) for t in tables]), "bucket")
+    size = max((sum(np.frombuffer(x, np.uint8).sum(dtype=int) for x in t["sizes"].to_pylist()) for t in runs), default=0)
+    spans = pa.concat_tables([pa.table({"block": pa.array([], pa.int64()), "spans": pa.array([], pa.binary())}), *(repeated_bytes.repeated_spans(t, 50) for t in runs)])
+    left = pa.concat_tables([repeated_bytes.without_spans(t, own(spans, t), ["__id__"], 50) for t in tables])
+    return size, dict(zip(left["__id__"].to_pylist(), left["kept_bytes"].to_pylist(), strict=True))
+
+
+def test_repeated_stretches_are_sent_once_and_common_grams_are_dealt_out():
+    rng = random.Random(8)
+    noise = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    size, left = sent_and_left({0: "=" * 100_000 + "a", 1: "b" + "=" * 200_000}, 2, 1 << 16)
+    assert size < 1000 and left == {0: b"=" * 100_000 + b"a", 1: b"b"}
+    passage, line = noise(70), noise(25)
+    texts = {i: noise(60) + line + noise(60) + (passage if i % 3 else "-" * 80) + noise(9) for i in range(60)}
+    seen, want = set(), {}
+    for i, text in texts.items():
+        gone = {k + j for k in range(len(text) - 49) if text[k : k + 50] in seen for j in range(50)}
+        seen |= {text[k : k + 50] for k in range(len(text) - 49)}
+        want[i] = "".join(c for k, c in enumerate(text) if k not in gone).encode()
+    for blocks in (1, 5):
+        for most in (3, 1 << 16):
+            assert sent_and_left(texts, blocks, most)[1] == want
+
+
 def test_language_scores(docs, texts):
     known = Counter(w for i, t in texts.items() if i % 7 != 2 for w in [*words(lower(t)), None])
     total, rows = sum(known.values()), context_mixing.score_texts(docs, F.col("doc_id") % 7 != 2, block_bytes=3000).collect()
