@@ -1,11 +1,25 @@
-"""Corpus jobs over the tables documents, embeddings and labels: a few digest columns for each row."""
+"""Corpus jobs over the tables documents, embeddings, labels and benchmark: a few digest columns for each row."""
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchwatch.llm import bpe_tree, context_mixing, line_quality, near_duplicates, packing, quality_rules, repeated_bytes, shards, token_counts, vector_graph
+from merchwatch.llm import (
+    bpe_tree,
+    context_mixing,
+    line_quality,
+    near_duplicates,
+    packing,
+    padded_bpe,
+    quality_rules,
+    ranked_search,
+    repeated_bytes,
+    shards,
+    token_counts,
+    vector_graph,
+    whitening,
+)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +90,20 @@ def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-equal embeddings, and which vector of each group stays."""
     return vector_graph.near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the text of each benchmark item best."""
+    return ranked_search.search(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def document_byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document in a byte-level vocabulary, and digests of its ids and of what they decode to."""
+    coded = padded_bpe.encode_and_decode(_documents(spark, data_dir), _tokenizer("byte_bpe_multi_50k.tiktoken"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four directions in which the distinct ones vary most."""
+    return whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
