@@ -1,235 +1,166 @@
-"""Four-level boosted-tree classifier on MLlib.
-
-MLlib's gradient-boosted trees are binary, so one ``GBTClassifier`` is fitted
-per level present in the training rows (one-vs-rest, the fits run
-concurrently) and the four binary probabilities are normalised to sum to 1; a
-level absent from training gets 0.
-
-Early stopping with patience: the trees of a fit are read back from the saved
-model's node table, broadcast, and evaluated on Arrow batches in
-``mapInPandas``.  Each task reduces its rows to one partial loss sum per round,
-so the loss after every round costs one pass over the rows.  MLlib cannot
-continue a fit, so one that is still improving is repeated with twice the
-rounds, until the lowest validation loss is ``patience`` rounds old or
-``max_rounds`` is reached.  Predictions add up the trees up to the round with
-the lowest validation loss.
+"""Four-level boosted-tree classifier, fitted and scored in Spark tasks.
+
+A fit advances in stages of ``stage_rounds`` rounds.  In a stage, each task
+boosts trees on its own share of the training rows, starting from the rows'
+stored margins; a round's outcome is the mean over the shares.  A second pass
+adds the new trees to the margins of all rows, training and validation alike,
+stores them, and sums up the loss after every round.  So no round is computed
+twice, and a fit goes on until its validation loss has not improved for
+``patience`` rounds, or ``max_rounds`` is reached.  All levels share one softmax
+and the splits of every tree.
+
+A fitted model can be saved and loaded: a table of tree nodes and a row of
+settings, on any storage that Spark writes to.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from merchwatch.session import work_folder
+from merchwatch.operators import trees
+from merchwatch.operators.trees import Forest, softmax
+from merchwatch.session import ensure_checkpoint_dir
 
 LEVELS = (0, 1, 2, 3)
-FEATURES_COL = "__features"
-ROWS_PER_PARTITION = 10_000
 
 
 @dataclass(frozen=True)
 class BoostParams:
     """Tree-boosting settings (names follow the usual boosting vocabulary).
 
-    ``fit_rows`` bounds the labelled rows that a fit learns from, and those that
-    it validates on: larger tables are sampled.  Scoring always covers all rows.
+    A task learns from at most ``share_rows`` rows.  Larger training tables are
+    dealt to up to ``max_shares`` tasks, and beyond that they are sampled.
+    Validation losses and scores always cover all rows.
     """
 
     max_depth: int
     learning_rate: float
     min_rows_per_leaf: int
+    max_leaves: int = 31
     row_fraction: float = 0.8
     feature_fraction: float = 0.8
     max_rounds: int = 1000
     patience: int = 100
     max_bins: int = 32
+    shrink: float = 1.0
     seed: int = 42
-    fit_rows: int = 30_000
+    share_rows: int = 20_000
+    max_shares: int = 8
+    stage_rounds: int = 50
 
 
 # Settings of the two model presets.
-HYBRID_PARAMS = BoostParams(max_depth=7, learning_rate=0.05, min_rows_per_leaf=20,
+HYBRID_PARAMS = BoostParams(max_depth=7, max_leaves=31, learning_rate=0.05, min_rows_per_leaf=20,
                             max_rounds=500, patience=50)
-FORECAST_PARAMS = BoostParams(max_depth=8, learning_rate=0.03, min_rows_per_leaf=30,
+FORECAST_PARAMS = BoostParams(max_depth=8, max_leaves=40, learning_rate=0.03, min_rows_per_leaf=30,
                               max_rounds=1000, patience=100)
 
-
-def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the feature vector; missing values enter the model as 0."""
-    filled = df.withColumns({f"__x_{c}": F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features})
-    assembler = VectorAssembler(inputCols=[f"__x_{c}" for c in features], outputCol=FEATURES_COL)
-    return assembler.transform(filled).drop(*[f"__x_{c}" for c in features])
-
-
-@dataclass
-class Trees:
-    """One level's fitted trees as flat node arrays (the model, not the data)."""
-
-    feature: list[np.ndarray]
-    threshold: list[np.ndarray]
-    left: list[np.ndarray]
-    right: list[np.ndarray]
-    value: list[np.ndarray]
-    weights: list[float]
-    depth: int
-    cover: list[np.ndarray] = field(default_factory=list)
-
-    def payload(self) -> dict:
-        """Plain arrays for shipping to the Python workers."""
-        return {"feature": self.feature, "threshold": self.threshold, "left": self.left,
-                "right": self.right, "value": self.value, "weights": self.weights, "depth": self.depth,
-                "cover": self.cover}
-
-
-def tree_evaluator():
-    """A function ``output(trees, x, i) -> (n,)`` giving the weighted output of tree
-    ``i`` per row (0 beyond the last tree).  Built as a closure so that it travels
-    to the workers by value, with numpy as its only dependency."""
-
-    def output(t: dict, x, i: int):
-        import numpy as np
-
-        n = x.shape[0]
-        if i >= len(t["value"]):
-            return np.zeros(n)
-        rows = np.arange(n)
-        node = np.zeros(n, dtype=np.int64)
-        feat, thr, lft, rgt = t["feature"][i], t["threshold"][i], t["left"][i], t["right"][i]
-        for _ in range(t["depth"] + 1):
-            inner = lft[node] >= 0
-            if not inner.any():
-                break
-            go_left = x[rows, np.maximum(feat[node], 0)] <= thr[node]
-            node = np.where(inner, np.where(go_left, lft[node], rgt[node]), node)
-        return t["value"][i][node] * t["weights"][i]
-
-    return output
-
-
-def read_trees(spark, model: GBTClassificationModel, path: str, depth: int) -> Trees:
-    """Save ``model`` to ``path`` and rebuild its trees from the saved node table
-    (at most trees x 2^(depth+1) rows reach the driver)."""
-    model.write().overwrite().save(path)
-    nodes = spark.read.parquet(os.path.join(path, "data")).select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
-        F.col("nodeData.split.featureIndex").alias("feat"),
-        F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("thr"),
-        F.col("nodeData.rawCount").alias("cover"),
-    ).toPandas()
-    out = Trees([], [], [], [], [], [float(w) for w in model.treeWeights], depth)
-    for _, g in nodes.groupby("treeID", sort=True):
-        size = int(g["id"].max()) + 1
-        feat = np.full(size, -1, dtype=np.int64)
-        thr = np.zeros(size)
-        lft = np.full(size, -1, dtype=np.int64)
-        rgt = np.full(size, -1, dtype=np.int64)
-        val = np.zeros(size)
-        cov = np.zeros(size)
-        ids = g["id"].to_numpy()
-        feat[ids] = g["feat"].fillna(-1).to_numpy().astype(np.int64)
-        thr[ids] = g["thr"].fillna(0.0).to_numpy()
-        lft[ids] = g["leftChild"].to_numpy()
-        rgt[ids] = g["rightChild"].to_numpy()
-        val[ids] = g["prediction"].to_numpy()
-        cov[ids] = g["cover"].fillna(0).to_numpy().astype(float)
-        out.cover.append(cov)
-        out.feature.append(feat)
-        out.threshold.append(thr)
-        out.left.append(lft)
-        out.right.append(rgt)
-        out.value.append(val)
-    return out
+NODES = ("round long, share long, node long, feature long, threshold double, left long, right long, "
+         "value array<double>, cover double, gain double")
+CURVE = "round int, train_loss double, validation_loss double, best boolean"
 
 
 @dataclass
 class Booster:
-    """Fitted one-vs-rest boosted trees."""
+    """A fitted model: ``shares`` trees a round, whose mean counts, on top of each level's starting margin."""
 
     features: list[str]
-    models: dict[int, GBTClassificationModel]
+    start: np.ndarray
+    forest: Forest
+    shares: int
     rounds: int
-    trees: dict[int, Trees] = field(default_factory=dict)
-    curve: DataFrame | None = None
-    levels_present: tuple[int, ...] = field(default_factory=tuple)
-    path: str | None = None
+    depth: int
+    curve: DataFrame | None = None  # the losses of the fit, which a saved model doesn't keep
+
+    @property
+    def levels_present(self) -> tuple[int, ...]:
+        """The levels that the training rows had."""
+        return tuple(lv for lv in LEVELS if np.isfinite(self.start[lv]))
 
     def feature_frame(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        return df.select(*keep, *[
-            F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"__x{i}") for i, c in enumerate(self.features)
-        ])
+        """``keep`` columns and the features as one array ``__x``; missing values enter the model as 0."""
+        return df.select(*keep, feature_array(self.features).alias("__x"))
 
     def predict(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep`` columns plus p0..p3 (summing to 1) and ``pred_level`` (argmax,
-        lowest level on ties).  Trees are broadcast once per executor."""
+        """``keep`` columns plus p0..p3 (summing to 1) and ``pred_level`` (the likeliest, the lowest on ties)."""
         keep = list(keep)
         frame = self.feature_frame(df, keep)
-        nfeat = len(self.features)
-        rounds = self.rounds
-        present = self.levels_present
-        shipped = df.sparkSession.sparkContext.broadcast({lv: t.payload() for lv, t in self.trees.items()})
-        output = tree_evaluator()
-
-        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            import numpy as np
-
-            trees = shipped.value
-            for pdf in batches:
-                x = pdf[[f"__x{i}" for i in range(nfeat)]].to_numpy(dtype=float)
-                raw = np.zeros((len(pdf), len(LEVELS)))
-                for lv in LEVELS:
-                    if lv in trees:
-                        for i in range(rounds):
-                            raw[:, lv] += output(trees[lv], x, i)
-                        raw[:, lv] = 1.0 / (1.0 + np.exp(-2.0 * raw[:, lv]))
-                    elif len(present) == 1 and lv in present:
-                        raw[:, lv] = 1.0
-                total = raw.sum(axis=1, keepdims=True)
-                p = np.where(total > 0, raw / np.where(total > 0, total, 1.0), 0.25)
-                out = pdf[keep].copy()
-                for lv in LEVELS:
-                    out[f"p{lv}"] = p[:, lv]
-                out["pred_level"] = p.argmax(axis=1).astype("int32")
-                yield out
-
-        schema = frame.select(*keep).schema
-        for lv in LEVELS:
-            schema = schema.add(f"p{lv}", T.DoubleType())
-        schema = schema.add("pred_level", T.IntegerType())
-        return frame.mapInPandas(score, schema)
-
-
-def argmax_level(cols: Sequence[str]) -> Column:
-    """Index of the largest column, lowest index on ties."""
-    top = F.greatest(*[F.col(c) for c in cols])
-    expr = None
-    for i, c in enumerate(cols):
-        expr = F.when(F.col(c) == top, F.lit(i)) if expr is None else expr.when(F.col(c) == top, F.lit(i))
-    return expr.cast("int")
+        shipped = df.sparkSession.sparkContext.broadcast((self.start, self.forest, self.shares, self.depth))
 
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            start, forest, shares, depth = shipped.value
+            for batch in batches:
+                x = rows_of(batch.column("__x"))
+                p = softmax(sum(stage_margins(forest, x, depth, shares), np.tile(start, (len(x), 1))))
+                more = {f"p{lv}": pa.array(p[:, lv]) for lv in LEVELS} | {"pred_level": pa.array(p.argmax(axis=1), pa.int32())}
+                yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in keep} | more)
 
-def levels_in(df: DataFrame, label: str) -> tuple[int, ...]:
-    """Levels present among the rows (at most four values reach the driver)."""
-    return tuple(sorted(r[0] for r in df.select(F.col(label).cast("int")).distinct().collect()
-                        if r[0] is not None))
-
-
-def bounded_rows(df: DataFrame, rows: int, seed: int) -> DataFrame:
-    """``df`` itself, or a seeded sample of about ``rows`` rows if it has more, in
-    partitions large enough for the many short jobs of a boosted fit."""
-    total = df.count()
-    if total > rows:
-        df = df.sample(rows / total, seed)
-    return df.coalesce(1 + min(total, rows) // ROWS_PER_PARTITION)
+        schema = T.StructType(list(frame.select(*keep).schema.fields))
+        for lv in LEVELS:
+            schema = schema.add(f"p{lv}", T.DoubleType())
+        return frame.mapInArrow(score, schema.add("pred_level", T.IntegerType()))
+
+    def nodes(self) -> pd.DataFrame:
+        """The trees as a table with the columns of ``NODES``."""
+        f, tree = self.forest, np.searchsorted(self.forest.root, np.arange(len(self.forest.left)), "right") - 1
+        first = f.root[tree] if len(tree) else tree
+        return pd.DataFrame({
+            "round": tree // self.shares + 1, "share": tree % self.shares, "node": np.arange(len(tree)) - first,
+            "feature": f.feature, "threshold": f.threshold, "left": f.left - first, "right": f.right - first,
+            "value": list(f.value), "cover": f.cover, "gain": f.gain})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        spark.createDataFrame(self.nodes(), NODES).coalesce(1).write.parquet(os.path.join(path, "trees"))
+        about = [(self.features, self.start.tolist(), self.shares, self.rounds, self.depth)]
+        spark.createDataFrame(about, "features array<string>, start array<double>, shares int, rounds int, depth int").coalesce(
+            1).write.parquet(os.path.join(path, "about"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Booster:
+        """Read a saved model; it scores as it did before."""
+        about = spark.read.parquet(os.path.join(path, "about")).first()
+        nodes = spark.read.parquet(os.path.join(path, "trees")).toPandas()
+        forest = forest_of(nodes)
+        return cls(list(about.features), np.array(about.start), forest, about.shares, about.rounds, about.depth)
+
+
+def feature_array(features: Sequence[str]):
+    return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features]).cast("array<double>")
+
+
+def rows_of(column: pa.Array) -> np.ndarray:
+    """A column of equally long arrays as a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def forest_of(nodes: pd.DataFrame) -> Forest:
+    """Trees from a table with the columns of ``NODES``, by round and share."""
+    nodes = nodes.sort_values(["round", "share", "node"], ignore_index=True)
+    root = np.flatnonzero(nodes["node"].to_numpy() == 0)
+    first = np.repeat(root, np.diff([*root, len(nodes)]))
+    value = np.array(nodes["value"].tolist(), float).reshape(-1, len(LEVELS))
+    return Forest(root, nodes["feature"].to_numpy(int), nodes["threshold"].to_numpy(float), nodes["left"].to_numpy(int) + first,
+                  nodes["right"].to_numpy(int) + first, value, nodes["cover"].to_numpy(float), nodes["gain"].to_numpy(float))
+
+
+def stage_margins(forest: Forest, x: np.ndarray, depth: int, shares: int, rows: int = 4096) -> Iterator[np.ndarray]:
+    """What each round adds to the margins of all rows."""
+    for first in range(0, len(forest.root), 25 * shares):
+        part = forest.root[first:first + 25 * shares]
+        some = Forest(part, *(getattr(forest, f.name) for f in fields(Forest)[1:]))
+        leaf = np.concatenate([some.leaves(x[i:i + rows], depth) for i in range(0, len(x), rows)]) if len(x) else np.zeros((0, len(part)), int)
+        for r in range(0, len(part), shares):
+            yield sum(forest.value[leaf[:, r + s]] for s in range(shares)) / shares
 
 
 def early_stop(losses: Sequence[float], patience: int) -> tuple[int, int]:
@@ -244,134 +175,106 @@ def early_stop(losses: Sequence[float], patience: int) -> tuple[int, int]:
     return best, len(losses)
 
 
+def further_trees(rows: DataFrame, first: int, rounds: int, params: BoostParams) -> pd.DataFrame:
+    """Each share's next ``rounds`` trees, from the margins that its training rows have reached."""
+
+    def fit(key: tuple, table: pa.Table) -> pa.Table:
+        share = key[0].as_py()
+        table = table.sort_by("id")  # the order in which rows arrive may differ between runs
+        x, margin = (rows_of(table[c].combine_chunks()) for c in ("x", "margin"))
+        forest = trees.boost(x, table["y"].to_numpy(), margin, rounds, 1000 * first + share, params)
+        nodes = Booster([], np.zeros(len(LEVELS)), forest, 1, rounds, params.max_depth).nodes()
+        nodes["round"] += first
+        nodes["share"] = share
+        return pa.Table.from_pandas(nodes, preserve_index=False)
+
+    learning = rows.filter("share >= 0").select("id", "share", "y", "x", "margin")
+    return learning.groupBy("share").applyInArrow(fit, NODES).toPandas()
+
+
+def advanced(rows: DataFrame, forest: Forest, shares: int, depth: int) -> tuple[DataFrame, list[tuple[float, float]]]:
+    """The rows with the new trees added to their margins, stored, and the mean losses after each of these rounds.
+
+    ``rows`` holds training rows and validation rows (share -1).  Every batch carries its loss sums in its first row.
+    """
+    shipped = rows.sparkSession.sparkContext.broadcast(forest)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        new = shipped.value
+        for batch in batches:
+            if not len(batch):
+                continue
+            margin, y = rows_of(batch.column("margin")), batch.column("y").to_numpy()
+            valid, sums = batch.column("share").to_numpy() < 0, []
+            for step in stage_margins(new, rows_of(batch.column("x")), depth, shares):
+                margin = margin + step
+                loss = -np.log(np.maximum(softmax(margin)[np.arange(len(y)), y], 1e-15))
+                sums.append([loss[~valid].sum(), loss[valid].sum()])
+            first = [np.transpose(sums).ravel().tolist()] + [None] * (len(batch) - 1)
+            flat = pa.ListArray.from_arrays(pa.array(np.arange(len(y) + 1) * margin.shape[1], pa.int32()), pa.array(margin.ravel()))
+            yield pa.RecordBatch.from_pydict(
+                {c: batch.column(c) for c in ("id", "share", "y", "x")} | {"margin": flat, "losses": pa.array(first, pa.list_(pa.float64()))})
+
+    schema = "id long, share int, y int, x array<double>, margin array<double>, losses array<double>"
+    out = rows.select("id", "share", "y", "x", "margin").mapInArrow(add, schema).checkpoint()
+    counts = out.agg(F.count_if(F.col("share") >= 0), F.count_if(F.col("share") < 0)).first()
+    sums = out.filter("losses is not null").select(F.posexplode("losses")).groupBy("pos").agg(F.sum("col")).orderBy("pos").collect()
+    half = len(sums) // 2
+    train, valid = ([r[1] / max(n, 1) for r in part] for part, n in zip((sums[:half], sums[half:]), counts, strict=True))
+    return out, list(zip(train, valid, strict=True))
+
+
 def fit_boosted(train: DataFrame, features: Sequence[str], label: str, params: BoostParams,
                 validation: DataFrame | None = None) -> Booster:
-    """Fit one binary GBT per level present (concurrently).  With ``validation``
-    rows, rounds are added until ``params.patience`` of them bring no lower
-    validation loss, and the round with the lowest is kept; without, all
-    ``params.max_rounds`` are fitted."""
-    features = list(features)
-    spark = train.sparkSession
-    train = bounded_rows(train.select(*features, label), params.fit_rows, params.seed).persist()
-    data = assemble(train, features).select(FEATURES_COL, F.col(label).cast("int").alias("__y"))
-    present = levels_in(train, label)
-
-    def fit_levels(rounds: int) -> Booster:
-        def fit_level(level: int) -> GBTClassificationModel:
-            gbt = GBTClassifier(
-                featuresCol=FEATURES_COL, labelCol="__bin", maxDepth=params.max_depth,
-                stepSize=params.learning_rate, maxIter=rounds,
-                minInstancesPerNode=params.min_rows_per_leaf, subsamplingRate=params.row_fraction,
-                featureSubsetStrategy=str(params.feature_fraction), maxBins=params.max_bins,
-                seed=params.seed + level,
-            )
-            return gbt.fit(data.withColumn("__bin", (F.col("__y") == level).cast("double")))
-
-        models: dict[int, GBTClassificationModel] = {}
-        if len(present) > 1:
-            with ThreadPoolExecutor(max_workers=len(present)) as pool:
-                models = dict(zip(present, pool.map(fit_level, present)))
-        path = work_folder(spark, "model")
-        trees = {lv: read_trees(spark, m, os.path.join(path, f"level_{lv}"), params.max_depth)
-                 for lv, m in models.items()}
-        return Booster(features, models, rounds, trees, levels_present=present, path=path)
-
-    if validation is None:
-        booster = fit_levels(params.max_rounds)
-    else:
-        validation = bounded_rows(validation.select(*features, label), params.fit_rows, params.seed).persist()
-        rounds = min(params.max_rounds, 2 * params.patience)
-        while True:
-            booster = fit_levels(rounds)
-            curve = loss_curve(booster, train, validation, label, rounds) if booster.models else []
-            best, last = early_stop([v for _, _, v in curve], params.patience)
-            if not curve or last - best >= params.patience or rounds == params.max_rounds:
-                break
-            rounds = min(params.max_rounds, 2 * rounds)
-        booster.rounds = best
-        booster.curve = spark.createDataFrame(
-            [(r, t, v, r == best) for r, t, v in curve[:last]],
-            "round int, train_loss double, validation_loss double, best boolean")
-        validation.unpersist()
-    train.unpersist()
-    return booster
-
-
-def loss_curve(booster: Booster, train: DataFrame, validation: DataFrame, label: str,
-               rounds: int) -> list[tuple[int, float, float]]:
-    """Multiclass log-loss on training and validation rows after each round.
-
-    Each task reduces its rows to one partial sum per (split, round); only the
-    ``rounds`` totals reach the driver.
+    """Fit a boosted classifier of the levels 0 to 3 in ``label``.
+
+    With ``validation`` rows the fit ends once ``params.patience`` rounds have brought no lower validation loss, and
+    the round with the lowest is kept; without, ``params.max_rounds`` are fitted.  Rows without a label are left out.
+    Training rows of one level only, or none at all, give a model without trees.
     """
-    both = train.select(*booster.features, F.col(label).cast("int").alias("__y"), F.lit(0).alias("__v")).unionByName(
-        validation.select(*booster.features, F.col(label).cast("int").alias("__y"), F.lit(1).alias("__v")))
-    frame = booster.feature_frame(both, ["__y", "__v"])
-    nfeat = len(booster.features)
-    levels = sorted(booster.trees)
-    shipped = both.sparkSession.sparkContext.broadcast({lv: t.payload() for lv, t in booster.trees.items()})
-    output = tree_evaluator()
-
-    def per_round(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import numpy as np
-        import pandas as pd
-
-        trees = shipped.value
-        sums = np.zeros((2, rounds))
-        counts = np.zeros(2)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[[f"__x{i}" for i in range(nfeat)]].to_numpy(dtype=float)
-            y = pdf["__y"].to_numpy()
-            v = pdf["__v"].to_numpy()
-            idx = np.array([levels.index(lab) if lab in levels else -1 for lab in y])
-            margins = np.zeros((len(y), len(levels)))
-            counts += np.bincount(v, minlength=2)
-            for r in range(rounds):
-                for j, lv in enumerate(levels):
-                    margins[:, j] += output(trees[lv], x, r)
-                p = 1.0 / (1.0 + np.exp(-2.0 * margins))
-                picked = np.where(idx >= 0, p[np.arange(len(y)), np.maximum(idx, 0)] / p.sum(axis=1), 0.0)
-                sums[:, r] += np.bincount(v, -np.log(np.maximum(picked, 1e-15)), minlength=2)
-        rows = [(s, r + 1, float(sums[s, r]), float(counts[s])) for s in (0, 1) for r in range(rounds)]
-        yield pd.DataFrame(rows, columns=["split", "round", "loss_sum", "rows"])
-
-    partial = frame.mapInPandas(per_round, "split int, round int, loss_sum double, rows double")
-    totals = partial.groupBy("round").agg(
-        (F.sum(F.when(F.col("split") == 0, F.col("loss_sum"))) /
-         F.sum(F.when(F.col("split") == 0, F.col("rows")))).alias("train_loss"),
-        (F.sum(F.when(F.col("split") == 1, F.col("loss_sum"))) /
-         F.sum(F.when(F.col("split") == 1, F.col("rows")))).alias("validation_loss"),
-    ).collect()
-    return sorted((int(r["round"]), float(r["train_loss"] or 0.0), float(r["validation_loss"] or 0.0))
-                  for r in totals)
-
-
-def feature_importance(booster: Booster, spark, families=None, top: int = 40,
-                       leave_out: Sequence[str] = ()) -> DataFrame:
-    """Total gain (impurity decrease x node rows) and split count per feature over
-    the kept rounds of every level's trees, read from the saved node tables; the
+    features, spark = list(features), train.sparkSession
+    ensure_checkpoint_dir(spark)
+
+    def prepared(df: DataFrame, share) -> DataFrame:
+        rows = df.filter(F.col(label).isNotNull()).select(F.col(label).cast("int").alias("y"), feature_array(features).alias("x"))
+        return rows.withColumn("id", F.xxhash64("x", "y")).withColumn("share", share)
+
+    counts = {r["y"]: r["count"] for r in train.groupBy(F.col(label).cast("int").alias("y")).count().collect() if r["y"] is not None}
+    total = sum(counts.values())
+    with np.errstate(divide="ignore"):
+        start = np.log(np.array([counts.get(lv, 0) for lv in LEVELS]) / total) if total else np.zeros(len(LEVELS))
+    shares = min(params.max_shares, -(-total // params.share_rows)) or 1
+    if len(counts) < 2:
+        return Booster(features, start, Forest.of([], len(LEVELS)), shares, 0, params.max_depth, spark.createDataFrame([], CURVE))
+    if total > shares * params.share_rows:
+        train = train.sample(shares * params.share_rows / total, params.seed)
+    rows = prepared(train, F.pmod(F.xxhash64("id", F.lit(params.seed)), F.lit(shares)).cast("int"))
+    if validation is not None:
+        rows = rows.unionByName(prepared(validation, F.lit(-1)))
+    rows = rows.withColumn("margin", F.lit(start.tolist())).checkpoint()
+    forests, losses = [], []
+    while True:
+        rounds = min(params.stage_rounds, params.max_rounds - len(losses))
+        forests.append(forest_of(further_trees(rows, len(losses), rounds, params)))
+        rows, more = advanced(rows, forests[-1], shares, params.max_depth)
+        losses += more
+        best, last = early_stop([v for _, v in losses], params.patience) if validation is not None else (len(losses),) * 2
+        if len(losses) >= params.max_rounds or (validation is not None and last - best >= params.patience):
+            break
+    curve = spark.createDataFrame([(r, t, v if validation is not None else None, r == best) for r, (t, v) in enumerate(losses[:last], 1)],
+                                  CURVE)
+    return Booster(features, start, Forest.of(forests, len(LEVELS)).first(best * shares), shares, best, params.max_depth, curve)
+
+
+def feature_importance(booster: Booster, spark: SparkSession, families=None, top: int = 40, leave_out: Sequence[str] = (),
+                       by: str = "gain") -> DataFrame:
+    """Total gain and number of splits of each feature over the kept trees, ranked ``by`` either, ties by name; the
     features in ``leave_out`` are not ranked."""
-    empty = "rank int, feature string, gain double, splits bigint, family string"
-    if not booster.models:
-        return spark.createDataFrame([], empty)
-    nodes = None
-    for level in booster.models:
-        part = spark.read.parquet(os.path.join(booster.path, f"level_{level}", "data")).filter(
-            (F.col("treeID") < booster.rounds) & (F.col("nodeData.leftChild") >= 0)
-        ).select(
-            F.col("nodeData.split.featureIndex").alias("idx"),
-            (F.col("nodeData.gain") * F.col("nodeData.rawCount")).alias("gain"),
-        )
-        nodes = part if nodes is None else nodes.unionByName(part)
-    names = spark.createDataFrame(
-        [(i, f) for i, f in enumerate(booster.features) if f not in leave_out], "idx int, feature string")
-    per = nodes.groupBy("idx").agg(F.sum("gain").alias("gain"), F.count(F.lit(1)).alias("splits"))
-    out = per.join(F.broadcast(names), "idx").select(
-        "feature", F.greatest(F.col("gain"), F.lit(0.0)).alias("gain"), "splits")
-    out = out.withColumn("family", families(F.col("feature")) if families is not None else F.lit("other"))
-    from merchwatch.operators.reports import ranked
-
-    return ranked(out, [F.col("gain").desc(), F.col("feature").asc()], top).select(
-        "rank", "feature", "gain", "splits", "family")
+    nodes = booster.nodes()
+    nodes = nodes[nodes["left"] != nodes["node"]]
+    names = np.array(booster.features, object)[nodes["feature"].to_numpy(int)]
+    per = nodes.groupby(names)["gain"].agg(["sum", "count"]).reset_index().set_axis(["feature", "gain", "splits"], axis=1)
+    per = per[~per["feature"].isin(list(leave_out))].sort_values([by, "feature"], ascending=[False, True], ignore_index=True).head(top)
+    rows = [(i + 1, r.feature, float(r.gain), int(r.splits)) for i, r in enumerate(per.itertuples())]
+    out = spark.createDataFrame(rows, "rank int, feature string, gain double, splits bigint")
+    return out.withColumn("family", families(F.col("feature")) if families is not None else F.lit("other"))

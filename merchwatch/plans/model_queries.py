@@ -16,9 +16,10 @@ executor's work be re-read instead of recomputed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,13 +53,6 @@ from merchwatch.sources.schemas import SHARE_COLUMNS
 
 KEY = ["merchant_id", "month"]
 
-# Most rounds per level that the jobs fit unless given other settings.  The presets
-# allow more, but the validation loss falls slowly from here on (by about 2 % in
-# the next hundred rounds), while every round costs as much as the first.
-ROUND_LIMIT = 100
-FORECAST_JOB = replace(FORECAST_PARAMS, max_rounds=ROUND_LIMIT)
-HYBRID_JOB = replace(HYBRID_PARAMS, max_rounds=ROUND_LIMIT)
-
 NUMERIC_CANDIDATES = (
     *METRICS, *SALES_DOUBLES, *SHARE_COLUMNS, "repeat_rate", "new_rate",
     *RENT_MEASURES, *FLOW_MEASURES,
@@ -195,16 +189,36 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @dataclass
-class FittedForecast:
+class TrainedModel:
+    """A fitted model with the category codes that its features rest on."""
+
     booster: Booster
-    features: list[str]
     indexers: list
-    panel: DataFrame
-    split: DataFrame
 
     def encode(self, df: DataFrame) -> DataFrame:
         return encode_with(self.indexers, df)
 
+    def predict(self, df: DataFrame, keep) -> DataFrame:
+        """The ``keep`` columns of feature rows with p0..p3 and ``pred_level``."""
+        return self.booster.predict(self.encode(df), list(keep))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the trees, the feature list and the category codes to the new folder ``path``."""
+        self.booster.save(spark, path)
+        PipelineModel(stages=self.indexers).write().save(f"{path}/codes")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TrainedModel:
+        return cls(Booster.load(spark, path), PipelineModel.load(f"{path}/codes").stages)
+
+
+@dataclass
+class FittedModel(TrainedModel):
+    """A model with the feature panel that it was fitted on and its split."""
+
+    panel: DataFrame
+    split: DataFrame
+
 
 def chosen_features(panel: DataFrame) -> list[str]:
     """Selected numeric features (a list of at most ~100 names reaches the driver)."""
@@ -226,8 +240,10 @@ def with_category_text(df: DataFrame, cols=CATEGORICAL) -> DataFrame:
     return df.withColumns({f"__cat_{c}": F.coalesce(F.col(c).cast("string"), F.lit("Unknown")) for c in cols})
 
 
-def encode_with(indexers: list, df: DataFrame, cols=CATEGORICAL) -> DataFrame:
-    """Add the ``<col>_code`` columns of fitted indexers (null text is 'Unknown')."""
+def encode_with(indexers: list, df: DataFrame) -> DataFrame:
+    """Add the ``<col>_code`` columns of fitted indexers (null text is 'Unknown', a value not seen in fitting has the
+    code after the last)."""
+    cols = [ix.getInputCol().removeprefix("__cat_") for ix in indexers]
     return reduce(lambda acc, ix: ix.transform(acc), indexers, with_category_text(df, cols))
 
 
@@ -243,40 +259,41 @@ def _cached(kind: str, spark: SparkSession, data_dir: str, params, build):
     return _FITTED[key]
 
 
-def fit_forecast(spark: SparkSession, data_dir: str, params: BoostParams = FORECAST_JOB) -> FittedForecast:
+def fit_forecast(spark: SparkSession, data_dir: str, params: BoostParams = FORECAST_PARAMS) -> FittedModel:
     """Fit the forecast model: train on the first 80% of training rows (in key
     order) and stop early on the last 20% of them.  Fitted once per session."""
     return _cached("forecast", spark, data_dir, params, lambda: _fit_forecast(spark, data_dir, params))
 
 
-def _fit_forecast(spark: SparkSession, data_dir: str, params: BoostParams) -> FittedForecast:
-    panel = forecast_labelled(spark, data_dir)
+def _fit_forecast(spark: SparkSession, data_dir: str, params: BoostParams) -> FittedModel:
+    return fit_on_panel(forecast_labelled(spark, data_dir), params)
+
+
+def fit_on_panel(panel: DataFrame, params: BoostParams = FORECAST_PARAMS) -> FittedModel:
+    """Fit the forecast model to the labelled rows of a stored feature panel."""
     split = checkpointed(forecast_split(panel))
     train_all = split.filter(F.col("split") == "train")
     fit_part = split_in_order(train_all.drop("split"))
     fit_rows = fit_part.filter(F.col("split") == "train").drop("split")
     valid_rows = fit_part.filter(F.col("split") == "test").drop("split")
-    features = chosen_features(panel)
     indexers = fit_indexers(fit_rows)
-    all_features = features + [f"{c}_code" for c in CATEGORICAL]
-    booster = fit_boosted(encode_with(indexers, fit_rows), all_features, "label", params,
+    features = chosen_features(panel) + [f"{c}_code" for c in CATEGORICAL]
+    booster = fit_boosted(encode_with(indexers, fit_rows), features, "label", params,
                           validation=encode_with(indexers, valid_rows))
-    fitted = FittedForecast(booster, all_features, indexers, panel, split)
-    return fitted
+    return FittedModel(booster, indexers, panel, split)
 
 
-def forecast_predictions(fitted: FittedForecast) -> DataFrame:
+def forecast_predictions(fitted: FittedModel) -> DataFrame:
     """p0..p3 and pred_level for every 2023-2024 panel row."""
-    return fitted.booster.predict(fitted.encode(fitted.panel), KEY)
+    return fitted.predict(fitted.panel, KEY)
 
 
 def train_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the forecast model; one row per level model with its trees and kept round."""
-    fitted = fit_forecast(spark, data_dir)
-    b = fitted.booster
-    rows = [(lv, len(b.models[lv].trees) if lv in b.models else 0, b.rounds, len(b.features), lv in b.models)
-            for lv in LEVELS]
-    return spark.createDataFrame(rows, "level int, trees int, kept_rounds int, features int, fitted boolean")
+    """Fit the forecast model; one row per level: rounds fitted and kept, and whether training rows had the level."""
+    b = fit_forecast(spark, data_dir).booster
+    rounds = b.curve.count()
+    rows = [(lv, rounds, b.rounds, len(b.forest.root), len(b.features), lv in b.levels_present) for lv in LEVELS]
+    return spark.createDataFrame(rows, "level int, rounds int, kept_rounds int, trees int, features int, fitted boolean")
 
 
 def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,11 +332,11 @@ def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.average_precision(pred, "label", ["p0", "p1", "p2", "p3"])
 
 
-def scored_test_rows(fitted: FittedForecast) -> DataFrame:
+def scored_test_rows(fitted: FittedModel) -> DataFrame:
     """Label, probabilities and predicted level of the forecast test rows, stored
     so that the metrics' branches don't each evaluate the trees."""
     test = fitted.split.filter(F.col("split") == "test")
-    return checkpointed(fitted.booster.predict(fitted.encode(test), ["label"]))
+    return checkpointed(fitted.predict(test, ["label"]))
 
 
 def forecast_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,11 +360,6 @@ def by_risk() -> list[Column]:
     return [F.col("pred_score").desc(), F.col("merchant_id").asc()]
 
 
-def _scored_latest(booster: Booster, rows: DataFrame, carry) -> DataFrame:
-    """``rows`` scored by ``booster`` with the ``carry`` columns kept alongside."""
-    return booster.predict(rows, list(carry))
-
-
 FORECAST_REPORT = (
     "merchant_id", "name", "zone", "city", "pred_level", "pred_score", "p0", "p1", "p2", "p3",
     "sales", "sales_pct_3", "sales_streak", "dominant_generation", "young_share", "middle_share",
@@ -361,7 +373,7 @@ def forecast_warning_job(spark: SparkSession, data_dir: str, folder: str | None
     ``folder`` (by default a new one under the session's work folder) receives
     the report as CSV, and the model's test report and confusion matrix."""
     fitted = fit_forecast(spark, data_dir)
-    rows = _scored_latest(fitted.booster, fitted.encode(latest_snapshot(fitted.panel)), FORECAST_COLUMNS)
+    rows = fitted.predict(latest_snapshot(fitted.panel), FORECAST_COLUMNS)
     report = rows.select(
         "merchant_id", "name", "zone", "city", "pred_level",
         (33 * F.col("p1") + 66 * F.col("p2") + 100 * F.col("p3")).alias("pred_score"),
@@ -384,7 +396,7 @@ def top_forecast_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFr
     from merchwatch.operators.reports import ranked
 
     fitted = fit_forecast(spark, data_dir)
-    rows = _scored_latest(fitted.booster, fitted.encode(latest_snapshot(fitted.panel)), PROMPT_COLUMNS)
+    rows = fitted.predict(latest_snapshot(fitted.panel), PROMPT_COLUMNS)
     rows = rows.withColumns({
         "pred_score": 33 * F.col("p1") + 66 * F.col("p2") + 100 * F.col("p3"),
         "sales_streak": F.col("sales_streak_5"),
@@ -437,7 +449,7 @@ def _validation_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, l
 
 
 def rolling_cv(spark: SparkSession, data_dir: str, folds: int = 5,
-               params: validation.ForestParams = validation.ForestParams()) -> DataFrame:
+               params: BoostParams = FORECAST_PARAMS) -> DataFrame:
     """Five rolling time folds over the forecast training rows: each tests the
     next block of months and trains only on rows whose label month precedes it."""
     panel, features = _validation_inputs(spark, data_dir)
@@ -450,7 +462,7 @@ def rolling_cv(spark: SparkSession, data_dir: str, folds: int = 5,
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str, start: str = BACKTEST_START,
-                     params: validation.ForestParams = validation.ForestParams()) -> DataFrame:
+                     params: BoostParams = FORECAST_PARAMS) -> DataFrame:
     """Refit on the past for every month from ``start`` and score that month's
     labelled rows; a final row (month null) holds the mean and sample standard
     deviation of the monthly macro F1."""
@@ -472,8 +484,12 @@ def monthly_backtest(spark: SparkSession, data_dir: str, start: str = BACKTEST_S
 
 # -- hybrid -------------------------------------------------------------------------------
 
+# The hybrid model takes calendar parts as categories, not as numbers.
+HYBRID_CATEGORICAL = ("industry", "zone", "month_of_year", "quarter", "year")
+
+
 def hybrid_features(panel: DataFrame) -> list[str]:
-    cands = [c for c in NUMERIC_CANDIDATES if c in panel.columns and c not in ("days_since_open",)]
+    cands = [c for c in NUMERIC_CANDIDATES if c in panel.columns and c not in ("days_since_open", *HYBRID_CATEGORICAL)]
     rows = null_rates(panel, cands).filter(F.col("null_rate") < 0.8).select("column_name").collect()
     return sorted(r[0] for r in rows)
 
@@ -486,20 +502,12 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_by_level(rows.select(*KEY, "level"), "level").select(*KEY, "level", "split")
 
 
-@dataclass
-class FittedHybrid:
-    booster: Booster
-    panel: DataFrame
-    indexers: list
-    split: DataFrame
-
-
-def fit_hybrid(spark: SparkSession, data_dir: str, params: BoostParams = HYBRID_JOB) -> FittedHybrid:
+def fit_hybrid(spark: SparkSession, data_dir: str, params: BoostParams = HYBRID_PARAMS) -> FittedModel:
     """Fit the hybrid model on card B levels (once per session)."""
     return _cached("hybrid", spark, data_dir, params, lambda: _fit_hybrid(spark, data_dir, params))
 
 
-def _fit_hybrid(spark: SparkSession, data_dir: str, params: BoostParams) -> FittedHybrid:
+def _fit_hybrid(spark: SparkSession, data_dir: str, params: BoostParams) -> FittedModel:
     panel = checkpointed(hybrid_panel(read_inputs(spark, data_dir)))
     rows = panel.filter(F.col("tenure") >= 3)
     split = checkpointed(split_by_level(rows, "level"))
@@ -507,19 +515,17 @@ def _fit_hybrid(spark: SparkSession, data_dir: str, params: BoostParams) -> Fitt
     fit_part = split_by_level(train, "level", seed=7)
     fit_rows = fit_part.filter(F.col("split") == "train").drop("split")
     valid_rows = fit_part.filter(F.col("split") == "test").drop("split")
-    feats = hybrid_features(panel)
-    cats = ("industry", "zone")
-    indexers = fit_indexers(fit_rows, cats)
-    all_features = feats + [f"{c}_code" for c in cats]
-    booster = fit_boosted(encode_with(indexers, fit_rows, cats), all_features, "level",
-                          params, validation=encode_with(indexers, valid_rows, cats))
-    return FittedHybrid(booster, panel, indexers, split)
+    indexers = fit_indexers(fit_rows, HYBRID_CATEGORICAL)
+    features = hybrid_features(panel) + [f"{c}_code" for c in HYBRID_CATEGORICAL]
+    booster = fit_boosted(encode_with(indexers, fit_rows), features, "level", params,
+                          validation=encode_with(indexers, valid_rows))
+    return FittedModel(booster, indexers, panel, split)
 
 
-def scored_holdout(fitted: FittedHybrid) -> DataFrame:
+def scored_holdout(fitted: FittedModel) -> DataFrame:
     """Card B level and predicted level of the rows held out from the hybrid fit."""
     test = fitted.split.filter(F.col("split") == "test")
-    return checkpointed(fitted.booster.predict(encode_with(fitted.indexers, test, ("industry", "zone")), ["level"]))
+    return checkpointed(fitted.predict(test, ["level"]))
 
 
 def hybrid_agreement_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -532,10 +538,9 @@ def hybrid_warning_job(spark: SparkSession, data_dir: str, folder: str | None =
 
     ``folder`` (by default a new one under the session's work folder) receives
     the report as CSV, the hold-out report and confusion matrix, and the thirty
-    most important features by gain, with their numbers of splits."""
+    most important features by gain and by number of splits."""
     fitted = fit_hybrid(spark, data_dir)
-    latest = encode_with(fitted.indexers, latest_snapshot(fitted.panel), ("industry", "zone"))
-    rows = _scored_latest(fitted.booster, latest, HYBRID_COLUMNS)
+    rows = fitted.predict(latest_snapshot(fitted.panel), HYBRID_COLUMNS)
     report = rows.select(
         "merchant_id", "name", "zone", "city", F.col("level").cast("int").alias("level"), "pred_level",
         "score", (25 * F.col("p1") + 50 * F.col("p2") + 75 * F.col("p3")).alias("pred_score"),
@@ -547,14 +552,16 @@ def hybrid_warning_job(spark: SparkSession, data_dir: str, folder: str | None =
         report, by_risk(), folder or work_folder(spark, "hybrid-warnings"),
         holdout_report=metrics.classification_report(test, "level", "pred_level"),
         confusion_matrix=metrics.confusion_matrix(test, "level", "pred_level"),
-        feature_importance=booster_importance(fitted.booster, spark, first_family, 30))
+        importance_by_gain=booster_importance(fitted.booster, spark, first_family, 30),
+        importance_by_splits=booster_importance(fitted.booster, spark, first_family, 30, by="splits"))
 
 
 def rule_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card A level against the hybrid model's predicted level, latest month."""
+    fitted = fit_hybrid(spark, data_dir)
     # One row per latest merchant, materialised so that the join below reads it
     # instead of re-running the tree scoring.
-    hybrid = checkpointed(hybrid_warning_job(spark, data_dir).select("merchant_id", "pred_level"))
+    hybrid = checkpointed(fitted.predict(latest_snapshot(fitted.panel), ["merchant_id"]).select("merchant_id", "pred_level"))
     rule = latest_snapshot(rule_scored(read_inputs(spark, data_dir))).select(
         "merchant_id", F.col("level").alias("rule_level"))
     pairs = metrics.pair_counts(rule.join(hybrid, "merchant_id", "inner"), "rule_level", "pred_level")

@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from merchwatch.operators import attributions
-from merchwatch.operators.model import BoostParams, early_stop, fit_boosted
+from merchwatch.operators.model import Booster, BoostParams, early_stop, feature_importance, fit_boosted
 from merchwatch.operators.validation import add_months, backtest_periods, month_blocks, rolling_periods
 
 PARAMS = BoostParams(max_depth=3, learning_rate=0.3, min_rows_per_leaf=5, row_fraction=1.0,
@@ -61,6 +62,41 @@ def test_patience_ends_a_fit_that_learns_nothing(planted):
     assert fitted.curve.count() == fitted.rounds + 5 < 500
 
 
+def test_a_loaded_model_scores_as_the_saved_one(spark, booster, planted, scratch_dir):
+    booster.save(spark, scratch_dir + "/model")
+    loaded = Booster.load(spark, scratch_dir + "/model")
+    assert (loaded.features, loaded.rounds, loaded.shares) == (booster.features, booster.rounds, booster.shares)
+    before, after = (b.predict(planted, ["merchant_id"]).orderBy("merchant_id").collect() for b in (booster, loaded))
+    assert before == after
+
+
+def test_stages_and_shares_carry_on_from_stored_margins(planted):
+    """The stored losses are those of the whole model, however its rounds were dealt out."""
+    params = replace(PARAMS, max_rounds=7, patience=50, stage_rounds=3, share_rows=150)
+    train, valid = planted.filter("merchant_id < 'm0300'"), planted.filter("merchant_id >= 'm0300'")
+    fitted = fit_boosted(train, ["a", "b"], "level", params, validation=valid)
+    assert fitted.shares == 2 and fitted.curve.count() == 7
+    curve = {r.best: r for r in fitted.curve.collect()}
+    for rows, loss in ((train, curve[True].train_loss), (valid, curve[True].validation_loss)):
+        scored = fitted.predict(rows, ["level"]).collect()
+        assert math.isclose(-sum(math.log(r[f"p{r.level}"]) for r in scored) / len(scored), loss, rel_tol=1e-9)
+
+
+def test_training_rows_of_one_level_or_none(planted):
+    one = fit_boosted(planted.filter("level = 2"), ["a"], "level", PARAMS)
+    assert {(r.p2, r.pred_level) for r in one.predict(planted, []).collect()} == {(1.0, 2)}
+    none = fit_boosted(planted.filter("false"), ["a"], "level", PARAMS)
+    assert {(r.p0, r.p3, r.pred_level) for r in none.predict(planted, []).collect()} == {(0.25, 0.25, 0)}
+
+
+def test_importance_ranks_by_gain_or_by_splits(spark, booster):
+    for by in ("gain", "splits"):
+        rows = feature_importance(booster, spark, by=by).collect()
+        assert [r["rank"] for r in rows] == [1, 2] and rows[0][by] >= rows[1][by]
+    assert rows[0].splits + rows[1].splits == (booster.forest.left != range(len(booster.forest.left))).sum()
+    assert [r.feature for r in feature_importance(booster, spark, leave_out=["a"]).collect()] == ["b"]
+
+
 def test_attributions_rebuild_the_predicted_probabilities(booster, planted):
     expl = attributions.feature_attributions(booster, planted, ["merchant_id"], top=2).collect()
     pred = {r.merchant_id: r for r in booster.predict(planted, ["merchant_id"]).collect()}
@@ -69,7 +105,7 @@ def test_attributions_rebuild_the_predicted_probabilities(booster, planted):
         assert math.isclose(r.base + sum(r.attributions.values()), r.margin, abs_tol=1e-9)
         margins.setdefault(r.merchant_id, {})[r.level] = r.margin
     for mid, m in margins.items():
-        raw = [1 / (1 + math.exp(-2 * m[k])) if k in m else 0.0 for k in range(4)]
+        raw = [math.exp(m[k]) if k in m else 0.0 for k in range(4)]
         probs = [v / sum(raw) for v in raw]
         for k in range(4):
             assert math.isclose(probs[k], getattr(pred[mid], f"p{k}"), abs_tol=1e-9)
@@ -97,6 +133,7 @@ def test_folds_train_only_on_labels_known_before_the_test_period():
         assert add_months(p.train_before, 3) == p.start
     periods = backtest_periods(months, dt.date(2023, 6, 1))
     assert periods[0].start == dt.date(2023, 6, 1) and len(periods) == 19
+    assert backtest_periods([months[0], months[9], months[23]], dt.date(2023, 6, 1)) == periods
     for p in periods:
         # Usable when m + 3 months <= test month - 1 month, i.e. m < test - 3 months.
         assert add_months(p.train_before, 3) == p.start
