@@ -57,24 +57,26 @@ class Period:
 FORECAST_PERIOD = Period("202301", "202412")
 
 
-def clean_sales(sales: DataFrame) -> DataFrame:
-    """Resolved sales rows -> typed metrics (band midpoints, missing code as null)."""
+def clean_sales(sales: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Resolved sales rows -> typed metrics (band midpoints, missing code as null), and the columns in ``keep``."""
     return sales.select(
         "merchant_id",
         parse_month("month").alias("month"),
         *[band_midpoint(f"{m}_bucket").alias(m) for m in METRICS],
         *[null_missing_code(c).alias(c) for c in SALES_DOUBLES],
+        *keep,
     )
 
 
-def clean_mix(mix: DataFrame) -> DataFrame:
-    """Resolved customer-mix rows -> typed shares and rates."""
+def clean_mix(mix: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Resolved customer-mix rows -> typed shares and rates, and the columns in ``keep``."""
     return mix.select(
         "merchant_id",
         parse_month("month").alias("month"),
         *[parse_share(c).alias(c) for c in SHARE_COLUMNS],
         *[null_missing_code(c).alias(c) for c in MIX_DOUBLES],
         F.col("repeat_rate").alias(REPEAT_RATE_DELIVERED),
+        *keep,
     )
 
 

@@ -53,11 +53,13 @@ class Rule:
     bands: tuple[Band, ...]
     default: float | None = None
 
+    def graded(self) -> Column:
+        """The number that the bands are held against."""
+        x = F.col(self.column).cast("double")
+        return x if self.default is None else F.coalesce(x, F.lit(float(self.default)))
+
     def points(self) -> Column:
-        x = F.col(self.column)
-        if self.default is not None:
-            x = F.coalesce(x, F.lit(float(self.default)))
-        x = round9(x)
+        x = round9(self.graded())
         expr = None
         for b in self.bands:
             expr = (F.when(b.contains(x), F.lit(b.points)) if expr is None

@@ -666,7 +666,29 @@ counted AS (SELECT column_name, value, count(*) AS rows FROM ({_category_cells()
 SELECT column_name, value, CAST(dense_rank() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS code,
   CAST(rows AS BIGINT) AS rows FROM counted"""
 
+CLOSURE_WARNINGS_SQL = f"""WITH {scored_ctes()},
+closed AS (SELECT merchant_id, any_value(industry) AS industry, any_value(CAST(try_strptime(closed_on, '%Y%m%d') AS DATE)) AS closed_on
+  FROM merchants WHERE regexp_full_match(closed_on, '[0-9]{{8}}') AND try_strptime(closed_on, '%Y%m%d') IS NOT NULL GROUP BY merchant_id),
+seen AS (SELECT c.*, s.month, s.level FROM closed c LEFT JOIN scored s
+  ON s.merchant_id = c.merchant_id AND s.month < date_trunc('month', c.closed_on)),
+run AS (SELECT *, bool_and(level >= 2) OVER (PARTITION BY merchant_id ORDER BY month DESC) AS unbroken FROM seen)
+SELECT merchant_id, any_value(industry) AS industry, any_value(closed_on) AS closed_on, count(month) AS observed, max(month) AS last_month,
+  CAST(arg_max(level, month) AS INTEGER) AS last_level, min(month) FILTER (unbroken) AS warned_since,
+  CAST(datediff('month', min(month) FILTER (unbroken), any_value(closed_on)) AS INTEGER) AS lead_months
+FROM run GROUP BY merchant_id"""
+
+WARNING_EPISODES_SQL = f"""WITH {scored_ctes()},
+numbered AS (SELECT *, row_number() OVER ({W}) AS n, lead(month) OVER ({W}) IS NULL AS final FROM scored),
+runs AS (SELECT *, n - row_number() OVER ({W}) AS run FROM numbered WHERE level >= 2)
+SELECT merchant_id, CAST(row_number() OVER (PARTITION BY merchant_id ORDER BY min(month)) AS INTEGER) AS episode,
+  any_value(industry) AS industry, min(month) AS started, max(month) AS ended, count(*) AS warned_rows, max(score) AS peak_score,
+  arg_max(month, (score, -epoch(month))) AS peak_month, CASE WHEN NOT bool_or(final) THEN 'recovered'
+    WHEN max(month) = (SELECT max(month) FROM scored) THEN 'open' ELSE 'stopped' END AS outcome
+FROM runs GROUP BY merchant_id, run"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "closure_warnings": CLOSURE_WARNINGS_SQL,
+    "warning_episodes": WARNING_EPISODES_SQL,
     "build_panel": BUILD_PANEL_SQL,
     "sales_window_features": SALES_WINDOW_FEATURES_SQL,
     "decline_streaks": DECLINE_STREAKS_SQL,
