@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from merchwatch.sources.csv_report import BOM, EMPTY
 from merchwatch.sources.schemas import CSV_HEADERS, REQUIRED, SCHEMAS
 
 
@@ -55,28 +56,33 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, table)), table)
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
     """Read a headed UTF-8 CSV (optional byte-order mark) with original or
-    library headers; every field is read as text, then cast by name.
-
-    ``NA`` and empty fields stay text here; the cleaning functions decide
-    what is missing.  Rows of a feed without delivery times count as delivered
-    when their file was last changed.
+    library headers; columns are matched by header, whatever their order.
+
+    Every field is read as text, then cast by name.  An empty field is null, a
+    quoted empty one is empty text, and white space stays; ``NA`` stays text too:
+    the cleaning functions decide what is missing.  Rows of a feed without
+    delivery times count as delivered when their file was last changed.
+    ``multi_line`` allows line breaks inside quoted fields, for which a file is
+    read by one task; without them, large files are read in parallel.
     """
     raw = (
         spark.read.option("header", True)
         .option("encoding", "UTF-8")
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
+        .option("emptyValue", EMPTY)
         .option("inferSchema", False)
         .csv(path)
     )
     renames = CSV_HEADERS.get(table, {})
-    cols = []
+    cols, names = [], set()
     for c in raw.columns:
-        clean = c.lstrip("﻿").strip()
-        cols.append(F.col(f"`{c}`").alias(renames.get(clean, clean)))
-    names = {renames.get(c.lstrip("\ufeff").strip(), c) for c in raw.columns}
+        clean = c.lstrip(BOM).strip()
+        names.add(renames.get(clean, clean))
+        text = F.col(f"`{c}`")
+        cols.append(F.when(text == EMPTY, "").otherwise(text).alias(renames.get(clean, clean)))
     if "received_at" in REQUIRED[table] and "received_at" not in names:
         cols.append(F.col("_metadata.file_modification_time").alias("received_at"))
     return conform(raw.select(*cols), table)
@@ -111,6 +117,12 @@ def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     )
 
 
+def read_csv_inputs(spark: SparkSession, folder: str, multi_line: bool = True) -> Inputs:
+    """Read the five core input tables from the headed CSV files ``<table>.csv`` in ``folder``."""
+    tables = {t: read_csv_table(spark, os.path.join(folder, f"{t}.csv"), t, multi_line) for t in CSV_HEADERS}
+    return Inputs(**tables, spark=spark, data_dir=folder)
+
+
 def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
     """A stored table, or None if nothing has been stored at the path yet.
 
