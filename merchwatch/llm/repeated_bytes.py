@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from merchwatch.llm.memo import release
 from merchwatch.llm.texts import Texts, extended_schema, mix, repeated, slices
 
 GRAM = 20
@@ -162,7 +163,7 @@ def block_keys(table: pa.Table, window: int, buckets: int) -> pa.Table:
     keys, count = np.unique(Block(table, window).runs[3], return_counts=True)
     count = np.ceil(np.log2(count)).astype(np.uint8)
     rows = [(bucket, short(keys[at]), count[at].tobytes()) for bucket, at in dealt(keys, buckets)]
-    block = int(table["block"][0].as_py())
+    block = int(table["__block__"][0].as_py())
     return pa.table({"bucket": pa.array([r[0] for r in rows], pa.int32()), "block": pa.array([block] * len(rows), pa.int64()), "keys": pa.array([r[1] for r in rows], pa.binary()), "counts": pa.array([r[2] for r in rows], pa.binary())})
 
 
@@ -186,7 +187,7 @@ def shared_runs(table: pa.Table, shared: pa.Table, window: int, buckets: int) ->
     known, hot = (long(b"".join(shared[k].to_pylist())) for k in ("shared", "hot"))
     if len(table) and len(known):
         block = Block(table, window)
-        number, low = table["block"][0].as_py(), block.runs[3] & np.uint64((1 << 48) - 1)
+        number, low = table["__block__"][0].as_py(), block.runs[3] & np.uint64((1 << 48) - 1)
         has, many = np.isin(low, known), np.isin(low, hot)
         row, first, last, key, gram = (x[has & ~many] for x in block.runs)
         if many.any():
@@ -320,6 +321,12 @@ def without_spans(table: pa.Table, spans: pa.Table, keep: list[str], window: int
     return pa.table({k: table[k] for k in keep if k not in new} | new)
 
 
+def freed(result):
+    """The result of a group, after the memory that it took has gone back to the system."""
+    release()
+    return result
+
+
 def remove_repeated_bytes(docs: DataFrame, keep: list[str] = ("doc_id",), id_col: str = "doc_id", text_col: str = "text", window: int = 50, block_bytes: int = BLOCK_BYTES, most_runs: int = MOST_RUNS) -> DataFrame:
     """Remove every byte covered by a string of window bytes that also begins in a document with a smaller id.
 
@@ -336,17 +343,17 @@ def remove_repeated_bytes(docs: DataFrame, keep: list[str] = ("doc_id",), id_col
         *(f"`{k}`" for k in keep),
         F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("__id__"),
         F.coalesce(text_col, F.lit("")).alias("__text__"),
-    ).withColumn("block", F.pmod(F.xxhash64("__id__", "__text__"), F.lit(blocks)))
-    by_block = rows.groupBy("block")
-    keys = by_block.applyInArrow(lambda t: block_keys(t, window, buckets), "bucket int, block long, keys binary, counts binary")
-    shared = keys.groupBy("bucket").applyInArrow(lambda t: shared_keys(t, most_runs), "block long, shared binary, hot binary")
+    ).withColumn("__block__", F.pmod(F.xxhash64("__id__", "__text__"), F.lit(blocks)))
+    by_block = rows.groupBy("__block__")
+    keys = by_block.applyInArrow(lambda t: freed(block_keys(t, window, buckets)), "bucket int, block long, keys binary, counts binary")
+    shared = keys.groupBy("bucket").applyInArrow(lambda t: freed(shared_keys(t, most_runs)), "block long, shared binary, hot binary")
     found = by_block.cogroup(shared.groupBy("block")).applyInArrow(
-        lambda t, s: shared_runs(t, s, window, buckets), "bucket int, block long, " + ", ".join(f"{k} binary" for k in RUN_COLUMNS)
+        lambda t, s: freed(shared_runs(t, s, window, buckets)), "bucket int, block long, " + ", ".join(f"{k} binary" for k in RUN_COLUMNS)
     )
-    spans = found.groupBy("bucket").applyInArrow(lambda t: repeated_spans(t, window), "block long, spans binary")
+    spans = found.groupBy("bucket").applyInArrow(lambda t: freed(repeated_spans(t, window)), "block long, spans binary")
     schema = extended_schema(docs, keep, "n_bytes long, n_removed long, n_spans long, kept_bytes binary")
     empty = pa.table({"n": pa.array([], pa.int64())})
-    return by_block.cogroup(spans.groupBy("block")).applyInArrow(lambda t, s: without_spans(t, s, keep, window) or empty, schema)
+    return by_block.cogroup(spans.groupBy("block")).applyInArrow(lambda t, s: freed(without_spans(t, s, keep, window)) or empty, schema)
 
 
 def whole_characters(kept_bytes: str) -> Column:

@@ -158,11 +158,11 @@ def test_repeated_bytes_match_all_windows(docs, texts, block_bytes):
 
 def sent_and_left(texts: dict, blocks: int, most: int) -> tuple[int, dict]:
     """Run the steps of the removal on tables in memory: the most bytes of strings that one task gets, and what is left."""
-    tables = [pa.table({"__id__": ids, "__text__": [texts[i] for i in ids], "block": [b] * len(ids)}) for b in range(blocks) if (ids := [i for i in texts if i % blocks == b])]
+    tables = [pa.table({"__id__": ids, "__text__": [texts[i] for i in ids], "__block__": [b] * len(ids)}) for b in range(blocks) if (ids := [i for i in texts if i % blocks == b])]
     by = lambda table, key: [table.filter(pc.equal(table[key], k)) for k in table[key].unique()]
     keys = pa.concat_tables([repeated_bytes.block_keys(t, 50, 4) for t in tables])
     shared = pa.concat_tables([repeated_bytes.shared_keys(t, most) for t in by(keys, "bucket")])
-    own = lambda table, t: table.filter(pc.equal(table["block"], t["block"][0]))
+    own = lambda table, t: table.filter(pc.equal(table["block"], t["__block__"][0]))
     runs = by(pa.concat_tables([repeated_bytes.shared_runs(t, own(shared, t), 50, 4) for t in tables]), "bucket")
     size = max((sum(np.frombuffer(x, np.uint8).sum(dtype=int) for x in t["sizes"].to_pylist()) for t in runs), default=0)
     spans = pa.concat_tables([pa.table({"block": pa.array([], pa.int64()), "spans": pa.array([], pa.binary())}), *(repeated_bytes.repeated_spans(t, 50) for t in runs)])
@@ -170,6 +170,11 @@ def sent_and_left(texts: dict, blocks: int, most: int) -> tuple[int, dict]:
     return size, dict(zip(left["__id__"].to_pylist(), left["kept_bytes"].to_pylist(), strict=True))
 
 
+def test_a_kept_column_named_block_stays_as_it_is(docs):
+    kept = repeated_bytes.remove_repeated_bytes(docs.withColumn("block", F.concat(F.lit("b"), "doc_id")), ["doc_id", "block"], block_bytes=2000)
+    assert all(r.block == f"b{r.doc_id}" for r in kept.collect())
+
+
 def test_repeated_stretches_are_sent_once_and_common_grams_are_dealt_out():
     rng = random.Random(8)
     noise = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
