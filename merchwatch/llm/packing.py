@@ -1,5 +1,7 @@
 """Packing tokenised documents into as few training sequences as possible."""
 
+import json
+import re
 from collections import Counter
 from itertools import islice
 
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from merchwatch.llm.memo import Memo, release, shared
+from merchwatch.llm.padded_bpe import SPLIT
 from merchwatch.llm.stored import stored
 from merchwatch.llm.texts import bytes_of, extended, extended_schema
 
@@ -134,19 +137,36 @@ def places(plan: Plan) -> dict[str, np.ndarray]:
 # ---- Documents to pieces, and pieces to their places.
 
 
+def byte_ranks(tokenizer) -> dict[bytes, int]:
+    """The vocabulary of a byte-level BPE tokenizer as bytes and ranks, for encoders in which a token's id is its rank."""
+    model = json.loads(tokenizer.to_str())["model"]
+    merged = [model["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the tokenizer doesn't number its tokens in the order of their merges")
+    # Visible characters of Latin-1 stand for their own byte, the characters from 256 on for the other bytes in turn.
+    seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)).difference(seen)))}
+    return {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if byte.keys() >= set(token)}
+
+
 class SpacedEncoder:
     """Ids of whole texts for a byte-level BPE tokenizer that keeps a space with the word behind it.
 
     Text up to a space that follows a visible character is encoded apart from the rest, so words are remembered. Texts
-    with other white space before a space are encoded whole.
+    with other white space before a space are encoded whole. Words in Latin letters, on whose kinds of characters all
+    Unicode tables agree, are encoded by the tokenizer's ranks, which is faster; all others by the tokenizer itself.
     """
 
     def __init__(self, path: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.other = re.compile("|".join(["[^\n -~\u00a1-\u024f]", *added]))
+        self.ranked = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=byte_ranks(self.tokenizer), special_tokens={})
         tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
         self.spaced = np.array([t.startswith("\u0120") for t in tokens])  # how the tokenizer writes a space
         self.heads, self.memo = Memo(self.first_words), Memo(self.words)
@@ -162,14 +182,19 @@ class SpacedEncoder:
     def words(self, words: list[bytes]) -> list[bytes | None]:
         """Ids of words with the space before them, encoded as one text; None where what follows could change them."""
         plain = [w.decode("utf-8", "replace") for w in words]
-        apart = [i for i, t in enumerate(plain) if t and not t[-1].isspace()]
-        ids = np.frombuffer(self.ids(["".join([" " + plain[i] for i in apart])])[0], "<u4")
-        edges = np.append(np.flatnonzero(self.spaced[ids]), len(ids)) * 4
-        if len(edges) != len(apart) + 1:
-            raise ValueError("the tokenizer doesn't keep a space with the word behind it")
-        out, data, edges = [None] * len(words), ids.tobytes(), edges.tolist()
-        for i, first, last in zip(apart, edges, edges[1:]):
-            out[i] = data[first:last]
+        latin, other = [], []
+        for i, t in enumerate(plain):
+            if t and not t[-1].isspace():
+                (other if self.other.search(t) else latin).append(i)
+        out: list[bytes | None] = [None] * len(words)
+        for apart, encode in ((latin, lambda t: self.ranked.encode_to_numpy(t, disallowed_special=()).astype("<u4").tobytes()), (other, lambda t: self.ids([t])[0])):
+            data = encode("".join([" " + plain[i] for i in apart]))
+            edges = np.flatnonzero(self.spaced[np.frombuffer(data, "<u4")]) * 4
+            if len(edges) != len(apart):
+                raise ValueError("the tokenizer doesn't keep a space with the word behind it")
+            edges = [*edges.tolist(), len(data)]
+            for i, first, last in zip(apart, edges, edges[1:]):
+                out[i] = data[first:last]
         return out
 
     def encode(self, texts: list[bytes]) -> list[bytes]:

@@ -269,6 +269,18 @@ def test_sequences_hold_every_document_once(docs, texts):
     assert max(ends.values()) <= 100 and len(ends) <= 1.03 * sum(ends.values()) / 100 + 1
 
 
+def test_words_of_any_script_get_the_tokenizers_own_ids():
+    from tokenizers import Tokenizer
+
+    rng = random.Random(8)
+    own = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    kinds = ["abst'  .\n1é<|>\tS", "".join(map(chr, range(0x250))), "aé Ωд 日本\u00a0\u2003🙂"]
+    mixed = ["".join(rng.choices(kind, k=rng.randint(0, 40))) for kind in kinds for _ in range(2000)]  # made up for this test
+    mixed += ["a <|endoftext|> b<|endoftext|>c  d"]
+    found = packing.SpacedEncoder(tokenizer("byte_bpe_50k.json")).encode([t.encode() for t in mixed])
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [e.ids for e in own.encode_batch(mixed, add_special_tokens=False)]
+
+
 def test_bin_completion_beats_best_fit():
     counts = [0] * 11
     for size in (6, 5, 3, 2, 2, 2):  # best fit: 6 3, 5 2 2, 2
