@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from merchwatch.llm.components import components
 from merchwatch.llm.stored import stored
 
-#: Vectors in a shard on average, shards that hold each vector, and the most that one task takes at once.
+#: Vectors in a shard on average, shards that hold each vector, and the most of one shard that are compared as one block.
 SHARD, COPIES, MOST = 1000, 3, 3000
+#: Vectors in range of one vector, on average, from which on a shard is compared instead of searched.
+DENSE = 40
 #: Neighbours that pruning leaves, how much nearer a kept neighbour must be to stand for another one, and the first beam.
 DEGREE, ALPHA, BEAM = 24, 1.2, 16
 
@@ -107,73 +109,152 @@ def centres_of(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def apart(centres: np.ndarray, cosine: float) -> np.ndarray:
+    """The centres without those that another one before them could link to.
+
+    A dense group draws many centres of a sample. With one left, its vectors stay together in one shard.
+    """
+    keep = np.zeros(len(centres), bool)
+    for i, near in enumerate(centres @ centres.T >= cosine):
+        keep[i] = not (near & keep).any()
+    return centres[keep]
+
+
+def compared(x: np.ndarray, left: np.ndarray, right: np.ndarray, cosine: float):
+    """All linked pairs of places in left and right, in slices; within one block, each pair once."""
+    same = left is right
+    for first in range(0, len(left), 256):
+        near = x[left[first : first + 256]] @ x[right].T >= cosine
+        a, b = np.nonzero(np.triu(near, first + 1) if same else near)
+        yield left[first + a], right[b]
+
+
+def searched(x: np.ndarray, cosine: float):
+    """Linked pairs that a search in the neighbour graph finds, each once, confirmed on the vectors."""
+    a, b = found_in_range(x, pruned_graph(x), cosine)
+    a, b = np.divmod(np.unique(np.minimum(a, b) * len(x) + np.maximum(a, b)), len(x))
+    exact = np.einsum("ij,ij->i", x[a], x[b]) >= cosine
+    yield a[exact], b[exact]
+
+
+def joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest place that each place reaches, once the pairs (a, b) are linked too."""
+    while True:
+        split = root[a] != root[b]
+        if not split.any():
+            return root
+        a, b = a[split], b[split]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+
+
+def link_counts(part: pa.Table, cosine: float) -> pa.Table:
+    """How many vectors each vector of a shard, or of two of its blocks, links to, and the smallest id it reaches there.
+
+    Two vectors may meet in several shards; their link counts in the first of these alone. What is returned grows with the
+    vectors, not with their links.
+    """
+    part = part.sort_by("id")
+    ids, copies, block = (part[c].to_numpy() for c in ("id", "copies", "block"))
+    shard, shards = part["shard"][0].as_py(), np.stack(part["shards"].to_numpy())
+    x = unit(np.stack(part["v"].to_numpy()))
+    low, high = part["low"][0].as_py(), part["high"][0].as_py()
+    some = x[:: max(1, len(x) // 64)]
+    if part["blocks"][0].as_py() == 1 and (some @ x.T >= cosine).sum() < DENSE * len(some):
+        pairs = searched(x, cosine)
+    else:
+        left = np.flatnonzero(block == low)
+        pairs = compared(x, left, left if low == high else np.flatnonzero(block == high), cosine)
+    others, root = np.zeros(len(x)), np.arange(len(x))
+    for a, b in pairs:
+        root = joined(root, a, b)
+        first = np.ones(len(a), bool)
+        for i in range(shards.shape[1]):
+            for j in range(shards.shape[1]):
+                first &= (shards[a, i] != shards[b, j]) | (shards[a, i] >= shard)
+        a, b = a[first], b[first]
+        others += np.bincount(a, copies[b], len(x)) + np.bincount(b, copies[a], len(x))
+    linked = (others > 0) | (root != np.arange(len(x)))
+    return pa.table({"id": ids[linked], "others": others[linked].astype(np.int64), "root": ids[root[linked]]})
+
+
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95, sample_rows: int = 20_000) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least the given one.
 
     Equal vectors count as one in the search. Centres are fitted on at most sample_rows vectors, taken by a hash; every
     vector then goes to the shards of its COPIES nearest centres, where a pruned neighbour graph is built and searched.
-    The links of all shards are united; each is confirmed on the vectors themselves. A shard over MOST members is dealt
-    out to parts by a random direction, so that near vectors stay together.
+    Dense shards are compared instead, as a search would have to open nearly all of their vectors; those over MOST members
+    by pairs of blocks, each in a group of its own. Shards pass on link counts and one edge a vector, never all pairs.
+    link_recall() measures what share of the links was found.
 
     Returns one row for each row of the table: id_col, n_links (vectors linked directly), component_id (the smallest id
     that links reach) and kept (id_col = component_id). Vectors that are null, empty or zero, or hold a null or a
     non-finite number, link with nothing, as do rows with a null id, which are kept. Vectors of different lengths aren't
     linked. An empty table gives an empty result. Other columns are not read.
     """
-    table = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
-    sound = F.coalesce(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0), F.lit(False))
-    rows = stored(table.withColumn("v", F.when(sound & F.col("id").isNotNull(), F.col("v"))), "vectors")
+    rows = stored(_sound(vectors, id_col, vector_col), "vectors")
     once = stored(rows.where("v is not null").groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct")
-    links = [once.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)]
+    found = once.select("id", F.lit(0).cast("long").alias("others"), F.col("id").alias("root")).limit(0)
     for size in [r["size"] for r in once.select(F.size("v").alias("size")).distinct().collect()]:  # lengths, mostly one
-        same = once.where(F.size("v") == size)
-        links.append(_links(same, cosine, sample_rows))
-    found = links[0]
-    for more in links[1:]:
-        found = found.unionByName(more)
+        found = found.unionByName(_links(once.where(F.size("v") == size), cosine, sample_rows))
     found = stored(found, "near")
-    copies = once.select(F.col("id").alias("b"), "copies")
-    both = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    degree = both.join(copies, "b").groupBy("a").agg(F.sum("copies").alias("others"))
-    whole = components(found).withColumnRenamed("id", "a")
-    groups = once.join(degree, once["id"] == degree["a"], "left").drop("a").join(whole, F.col("id") == whole["a"], "left")
+    degree = found.groupBy("id").agg(F.sum("others").alias("others"))
+    whole = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    groups = once.join(degree, "id", "left").join(whole, "id", "left")
     groups = groups.select("v", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
     out = rows.join(groups, "v", "left")
     component = F.coalesce("component_id", "id")
     return out.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
+def _sound(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """Ids and vectors (id, v); v is null where it can't be linked."""
+    table = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
+    sound = F.coalesce(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0), F.lit(False))
+    return table.withColumn("v", F.when(sound & F.col("id").isNotNull(), F.col("v")))
+
+
 def _links(once: DataFrame, cosine: float, sample_rows: int) -> DataFrame:
-    """Links (a, b), a < b, between distinct vectors of one length."""
+    """Links between distinct vectors of one length, as the rows of link_counts()."""
     n = once.count()
     sample = unit([r["v"] for r in once.orderBy(F.xxhash64("id")).limit(sample_rows).collect()])
-    centres = centres_of(sample, min(len(sample), max(1, min(sample_rows // 10, n // SHARD))))
+    centres = apart(centres_of(sample, min(len(sample), max(1, min(sample_rows // 10, n // SHARD)))), cosine)
     copies = min(COPIES, len(centres))
-    direction = unit(np.random.default_rng(1).normal(size=(COPIES, sample.shape[1])))
 
     def deal(batches):
         for batch in batches:
             if len(batch):
                 x = unit(np.stack(batch.column("v").to_numpy(zero_copy_only=False)))
-                near = np.argsort(-(x @ centres.T), 1, kind="stable")[:, :copies].reshape(-1)
-                rank = np.tile(np.arange(copies), len(x))
-                along = (x @ direction.T)[np.repeat(np.arange(len(x)), copies), rank]
-                again = batch.take(pa.array(np.repeat(np.arange(len(x)), copies)))
-                yield pa.RecordBatch.from_pydict({"shard": pa.array(near, pa.int32()), "along": pa.array(along), "id": again.column("id"), "v": again.column("v")})
-
-    dealt = stored(once.select("id", "v").mapInArrow(deal, "shard int, along double, id long, v array<double>"), "shards")
-    large = dealt.groupBy("shard").agg(F.count("*").alias("n"), F.min("along").alias("low"), F.max("along").alias("high")).where(F.col("n") > MOST)
-    parts = F.ceil(F.col("n") / (MOST // 2))
-    part = F.coalesce(F.floor((F.col("along") - F.col("low")) / (F.col("high") - F.col("low") + 1e-12) * parts), F.lit(0)).cast("int")
-    dealt = dealt.join(F.broadcast(large), "shard", "left").withColumn("part", part)  # one row per centre at most
-
-    def search(shard: pa.Table) -> pa.Table:
-        ids, x = shard["id"].to_numpy(), unit(np.stack(shard["v"].to_numpy()))
-        order = np.argsort(ids)
-        ids, x = ids[order], x[order]
-        a, b = found_in_range(x, pruned_graph(x), cosine)
-        a, b = np.minimum(a, b), np.maximum(a, b)
-        exact = np.einsum("ij,ij->i", x[a], x[b]) >= cosine
-        return pa.table({"a": ids[a[exact]], "b": ids[b[exact]]})
-
-    return dealt.select("shard", "part", "id", "v").groupBy("shard", "part").applyInArrow(search, "a long, b long").distinct()
+                near = np.argsort(-(x @ centres.T), 1, kind="stable")[:, :copies].astype(np.int32)
+                yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in batch.schema.names} | {"shards": pa.array(list(near), pa.list_(pa.int32()))})
+
+    dealt = stored(once.select("id", "copies", "v").mapInArrow(deal, "id long, copies long, v array<double>, shards array<int>"), "shards")
+    sizes = dealt.select(F.explode("shards").alias("shard")).groupBy("shard").agg(F.ceil(F.count("*") / MOST).cast("int").alias("blocks"))
+    rows = dealt.withColumn("shard", F.explode("shards")).join(F.broadcast(sizes), "shard")  # one row per centre at most
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other")
+    return rows.groupBy("shard", "low", "high").applyInArrow(lambda part: link_counts(part, cosine), "id long, others long, root long")
+
+
+def link_recall(vectors: DataFrame, result: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95, queries: int = 1000) -> DataFrame:
+    """Audit near_vectors(): compare so many vectors, taken by a hash of their ids, with the whole table.
+
+    Returns id_col, n_links as in result and true_links, for ids that don't repeat. The share of links found is the sum of
+    the one over that of the other.
+    """
+    rows = _sound(vectors, id_col, vector_col).where("v is not null")
+    asked = rows.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(queries).collect()
+    sides = {n: (np.array([r["id"] for r in asked if len(r["v"]) == n]), unit([r["v"] for r in asked if len(r["v"]) == n])) for n in {len(r["v"]) for r in asked}}
+
+    def count(batches):
+        for batch in batches:
+            all_ = batch.column("v").to_numpy(zero_copy_only=False)
+            length = np.array([len(v) for v in all_])
+            for n, (ids, x) in sides.items():
+                if (length == n).any():
+                    near = x @ unit(np.stack(all_[length == n])).T >= cosine
+                    yield pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "n": pa.array(near.sum(1), pa.int64())})
+
+    true = rows.select("v").mapInArrow(count, "id long, n long").groupBy("id").agg((F.sum("n") - 1).alias("true_links"))
+    return result.join(true.withColumnRenamed("id", id_col), id_col).select(id_col, "n_links", "true_links")

@@ -32,3 +32,20 @@ def test_search_reaches_at_least_nine_tenths():
     a, b = vector_graph.found_in_range(x, vector_graph.pruned_graph(x), 0.95)
     true = (x @ x.T >= 0.95).sum() - len(x)
     assert len({*zip(a.tolist(), b.tolist())}) >= 0.9 * true
+
+
+def test_dense_groups_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "MOST", 150)
+    monkeypatch.setattr(vector_graph, "SHARD", 50)
+    rng = np.random.default_rng(9)
+    base = rng.normal(size=32)
+    x = np.concatenate((base + rng.normal(size=(700, 32)) * 0.22, rng.normal(size=(500, 32))))
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    result = vector_graph.near_vectors(table).cache()
+    u = vector_graph.unit(x)
+    true = (u @ u.T >= 0.95).sum(1) - 1
+    assert 100 < true[:700].mean() < 699  # only some pairs of the group are linked
+    found = {r.vec_id: r.n_links for r in result.collect()}
+    assert all(found[i] <= n for i, n in enumerate(true)) and sum(found.values()) >= 0.99 * true.sum()
+    audit = vector_graph.link_recall(table, result, queries=100).collect()
+    assert len(audit) == 100 and all(r.true_links == true[r.vec_id] and r.n_links == found[r.vec_id] for r in audit)
