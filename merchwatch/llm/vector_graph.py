@@ -9,7 +9,7 @@ from merchwatch.llm.components import components
 from merchwatch.llm.stored import stored
 
 #: Vectors in a shard on average, shards that hold each vector, and the most of one shard that are compared as one block.
-SHARD, COPIES, MOST = 1000, 3, 3000
+SHARD, COPIES, MOST = 300, 3, 3000
 #: Vectors in range of one vector, on average, from which on a shard is compared instead of searched.
 DENSE = 40
 #: Neighbours that pruning leaves, how much nearer a kept neighbour must be to stand for another one, and the first beam.
