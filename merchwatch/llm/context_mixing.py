@@ -13,6 +13,7 @@ import heapq
 import zlib
 from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -201,6 +202,12 @@ def pairs_in(texts: Texts) -> np.ndarray:
     return mix(np.concatenate((token[-1:], token[:-1])) * _FACTOR + token)
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The different values, in order. NumPy's own function for this hashes them, which is slower for so many."""
+    x = np.sort(x)
+    return x[np.concatenate(([True], x[1:] != x[:-1]))[: len(x)]]
+
+
 def all_pairs_in(column: pa.Array) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *(pairs_in(texts) for _, texts in slices(column))])
 
@@ -265,9 +272,14 @@ def answer_pairs(asked: pa.Table, counted: pa.Table) -> pa.Table:
 
 
 def earlier(keys: np.ndarray) -> np.ndarray:
-    """How often each key has occurred before."""
-    order = np.argsort(keys, kind="stable")
-    new = np.concatenate(([True], keys[order][1:] != keys[order][:-1]))[: len(keys)]
+    """How often each key, a whole number from 0 on, has occurred before."""
+    n = len(keys)
+    if n and int(keys.max()) < (1 << 62) // n:  # sorting key and place as one number is several times faster
+        ordered, order = np.divmod(np.sort(keys * n + np.arange(n)), n)
+    else:
+        order = np.argsort(keys, kind="stable")
+        ordered = keys[order]
+    new = np.concatenate(([True], ordered[1:] != ordered[:-1]))[:n]
     place, out = np.arange(len(keys)), np.zeros(len(keys), np.int64)
     out[order] = place - np.maximum.accumulate(np.where(new, place, 0))
     return out
@@ -276,16 +288,16 @@ def earlier(keys: np.ndarray) -> np.ndarray:
 def refined(spelt: np.ndarray, token: np.ndarray, size: np.ndarray, pairs: np.ndarray, followed: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """log10 of each token's probability after the tokens before it, for texts of the given sizes that lie in a row.
 
-    spelt: log10 of its probability by spelling; pairs: its hash with the token before; followed: that pair's count in
+    spelt: log10 of its probability by spelling; pairs: the number of its pair with the token before; followed: that pair's count in
     training texts; counts: each token's count there. What the words before leave open goes to the spelling, so that the
     probabilities of all words add up to one.
     """
     text = np.repeat(np.arange(len(size)), size)
     place = np.arange(len(token)) - np.repeat(np.cumsum(size) - size, size)
     before = np.concatenate((token[-1:], token[:-1]))  # the last token of a text is an end
-    within = text * (int(token.max(initial=0)) + 1)
-    used, used_before = earlier(within + token), earlier(within + before)
-    own = earlier(pairs ^ mix(text.astype(np.uint64)))
+    used = earlier(text * (int(token.max(initial=0)) + 1) + token)
+    used_before = np.where(place > 0, np.concatenate((used[-1:], used[:-1])), 0)
+    own = earlier(text * (int(pairs.max(initial=0)) + 1) + pairs.astype(np.int64))
     open_ = SPELLING[0] * (counts[before] + 1.0) ** SPELLING[1]
     known = followed + OWN_PAIRS * own + open_ * used / (place + OWN_WORDS)
     with np.errstate(divide="ignore"):
@@ -395,7 +407,7 @@ def score_texts(docs: DataFrame, train, keep: list[str] = ("doc_id",), text_col:
         return pa.table({"bucket": pa.array(some, pa.int32()), "block": pa.array([table["block"][0].as_py()] * len(some), pa.int64()), "asked": pa.array([packed(found[i]) for i in some], pa.binary())})
 
     def ask_pairs(table: pa.Table) -> pa.Table:
-        found = list(pairs_by_bucket(np.unique(all_pairs_in(table["__text__"].combine_chunks())), buckets))
+        found = list(pairs_by_bucket(distinct(all_pairs_in(table["__text__"].combine_chunks())), buckets))
         return pa.table({"bucket": pa.array([b for b, _, _ in found], pa.int32()), "block": pa.array([table["block"][0].as_py()] * len(found), pa.int64()), "asked": pa.array([x for _, _, x in found], pa.binary())})
 
     def answer(asked: pa.Table, words: pa.Table) -> pa.Table:
@@ -413,9 +425,9 @@ def score_texts(docs: DataFrame, train, keep: list[str] = ("doc_id",), text_col:
         followed = np.concatenate([from_planes(r["counts"], 8) for r in of_pairs])
         at = {w: i for i, w in enumerate(w for words in found for w in words)}
         size = np.array([len(words) for words in split], np.int64)
-        token = np.fromiter((at[w] for words in split for w in words), np.int64, int(size.sum()))
-        pairs = all_pairs_in(table["__text__"].combine_chunks())
-        score = refined(scores[token].astype(float), token, size, pairs, followed[np.unique(pairs, return_inverse=True)[1]], counts)
+        token = np.fromiter(map(at.__getitem__, chain.from_iterable(split)), np.int64, int(size.sum()))
+        pairs = np.unique(all_pairs_in(table["__text__"].combine_chunks()), return_inverse=True)[1]
+        score = refined(scores[token].astype(float), token, size, pairs, followed[pairs], counts)
         sums = lambda x: np.add.reduceat(x, np.cumsum(size) - size) if len(size) else x
         new = {
             "n_tokens": pa.array(size),
