@@ -70,6 +70,18 @@ def test_a_loaded_model_scores_as_the_saved_one(spark, booster, planted, scratch
     assert before == after
 
 
+def test_a_model_is_saved_in_a_session_without_arrow(spark, booster, scratch_dir):
+    arrow = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(arrow)
+    spark.conf.set(arrow, "false")
+    try:
+        booster.save(spark, scratch_dir + "/model")
+        loaded = Booster.load(spark, scratch_dir + "/model")
+    finally:
+        spark.conf.set(arrow, before)
+    assert loaded.nodes().equals(booster.nodes())
+
+
 def test_stages_and_shares_carry_on_from_stored_margins(planted):
     """The stored losses are those of the whole model, however its rounds were dealt out."""
     params = replace(PARAMS, max_rounds=7, patience=50, stage_rounds=3, share_rows=150)
