@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from merchwatch.llm import bpe_tree, context_mixing, line_quality, near_duplicates, packing, quality_rules, repeated_bytes, shards, token_counts
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -175,6 +176,29 @@ def test_a_kept_column_named_block_stays_as_it_is(docs):
     assert all(r.block == f"b{r.doc_id}" for r in kept.collect())
 
 
+def test_cut_texts_keep_whole_characters_in_one_pass_through_python(spark, capsys):
+    made_up = {1: "é" * 30 + "x", 2: "z" + "\u0129" + "é" * 30 + "日本", 3: None, 4: "x" * 49 + "ü"}
+    table = spark.createDataFrame(list(made_up.items()), "doc_id long, text string").withColumn("n_chars", F.lit(0).cast("long"))
+    left = {r.doc_id: bytes(r.kept_bytes).decode("utf-8", "ignore") for r in repeated_bytes.remove_repeated_bytes(table).collect()}
+    cut = corpus_pipeline.cut_repeated_passages(spark, table, "")
+    assert {r.doc_id: (r.text, r.n_chars) for r in cut.collect()} == {i: (t, len(t)) for i, t in left.items()}
+    assert left[2] == "z日本"  # the second character lost its last byte
+    capsys.readouterr()
+    cut.explain()
+    assert "ArrowEvalPython" not in capsys.readouterr().out  # a second Python worker for every task
+
+
+def test_spans_cover_places_like_marking_them_one_by_one():
+    rng = np.random.default_rng(3)
+    for n in (0, 1, 7, 60):
+        for count in (0, 1, 12):
+            first, last = np.sort(rng.integers(0, n + 1, (2, count)), axis=0)
+            want = np.zeros(n, bool)
+            for a, b in zip(first, last, strict=True):
+                want[a:b] = True
+            assert (repeated_bytes.within_spans(first, last, n) == want).all()
+
+
 def test_repeated_stretches_are_sent_once_and_common_grams_are_dealt_out():
     rng = random.Random(8)
     noise = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
