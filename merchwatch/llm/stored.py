@@ -1,12 +1,5 @@
 """Intermediate tables on shared storage, which outlive the executors that made them."""
 
-from pyspark.sql import DataFrame
+from merchwatch.session import stored
 
-from merchwatch.session import work_folder
-
-
-def stored(df: DataFrame, name: str = "table") -> DataFrame:
-    """Write a table to a new folder under spark.checkpoint.dir and read it from there."""
-    path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
