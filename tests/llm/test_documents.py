@@ -293,6 +293,20 @@ def test_sequences_hold_every_document_once(docs, texts):
     assert max(ends.values()) <= 100 and len(ends) <= 1.03 * sum(ends.values()) / 100 + 1
 
 
+def test_pieces_are_placed_without_being_moved(spark):
+    """Only the counts of lengths are sorted; pieces that come with the same length in several partitions get places of their own."""
+    pieces = spark.range(0, 3000, 1, 7).select("id", (F.col("id") * F.col("id") % 100 + 1).alias("length"), F.lit("x").alias("offset"))
+    packed = packing.pack_pieces(pieces, 100)
+    assert packed.columns == ["id", "length", "sequence_id", "offset"]
+    assert packed._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+    rows, ends = packed.collect(), Counter()
+    assert sorted((r.id, r.length) for r in rows) == [(i, i * i % 100 + 1) for i in range(3000)]
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends[r.sequence_id]
+        ends[r.sequence_id] += r.length
+    assert max(ends.values()) <= 100
+
+
 def test_words_of_any_script_get_the_tokenizers_own_ids():
     from tokenizers import Tokenizer
 
