@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from merchwatch.operators import trees
-from merchwatch.operators.model import BoostParams
+from merchwatch.operators.model import BoostParams, stage_margins
 
 PARAMS = BoostParams(max_depth=4, max_leaves=9, learning_rate=1.0, min_rows_per_leaf=3, row_fraction=1.0, feature_fraction=1.0)
 
@@ -45,6 +45,23 @@ def test_a_tree_keeps_its_limits_and_leads_rows_to_their_leaves():
         np.testing.assert_allclose(tree.value[k], -mine.sum(0) / (len(mine) + PARAMS.shrink))
 
 
+def test_rows_take_the_same_way_down_every_part_of_a_forest():
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(400, 6)), rng.integers(0, 4, 400)
+    forest = trees.boost(x, y, np.zeros((400, 4)), 60, 1, PARAMS)
+    x[:9, :4] = np.nan
+
+    def leaf(row: np.ndarray, node: int) -> int:
+        while forest.left[node] != node:
+            node = (forest.left if row[forest.feature[node]] <= forest.threshold[node] else forest.right)[node]
+        return node
+
+    found = np.array([[leaf(row, root) for root in forest.root] for row in x])
+    assert (forest.leaves(x, PARAMS.max_depth) == found).all()
+    steps = np.array(list(stage_margins(forest, x, PARAMS.max_depth, 2, rows=150)))
+    np.testing.assert_allclose(steps, [forest.value[found[:, r:r + 2]].mean(1) for r in range(0, 60, 2)])
+
+
 def test_few_distinct_values_are_all_cut_points():
     codes, cuts = trees.binned(np.array([[1.0, 5.0], [2.0, 5.0], [2.0, 5.0], [9.0, 5.0]]), 32)
     assert cuts[0].tolist() == [1, 2, 9] and codes[:, 0].tolist() == [0, 1, 1, 2]
